@@ -69,9 +69,11 @@ def running_aggregate(
     before = per_block.select(
         *keys, _BLOCK, _window_agg("max" if how == "max" else "sum", F.col("__block_value")).over(earlier_blocks).alias(_BEFORE)
     )
-    cond = [local[k].eqNullSafe(before[k]) for k in keys] + [local[_BLOCK] == before[_BLOCK]]
+    renamed = {k: f"__k{i}" for i, k in enumerate(keys)}
+    before = before.withColumnsRenamed(renamed).withColumnRenamed(_BLOCK, "__kb")
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()] + [F.col(_BLOCK) == F.col("__kb")]
     joined = local.join(before, on=cond, how="left")
     combined = F.when(F.col(_BEFORE).isNull(), F.col(_LOCAL)).otherwise(
         F.when(F.col(_LOCAL).isNull(), F.col(_BEFORE)).otherwise(_combine(how, F.col(_BEFORE), F.col(_LOCAL)))
     )
-    return joined.select(*[local[c] for c in df.columns], combined.alias(out))
+    return joined.select(*[F.col(c) for c in df.columns], combined.alias(out))
