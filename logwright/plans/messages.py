@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.functions.sketches import LG_NOMINAL_ENTRIES, distinct_estimate
+
 from logwright.functions.text import field, split_fields, utf8_text
 from logwright.functions.times import epoch_floor, parse_event_time, whole_seconds_between
 from logwright.operators.windows import closing_clock, tumbling_window, with_stream_time
@@ -20,7 +22,6 @@ LOG = "message_log"
 WINDOW = 60
 GRACE = 30
 MONITOR_WINDOW = 600
-SKETCH_LG_K = 14
 
 
 def parse_messages(log: DataFrame) -> DataFrame:
@@ -108,11 +109,11 @@ def late_summary(log: DataFrame, grace: int = GRACE) -> DataFrame:
     )
 
 
-def ids_per_window(log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def ids_per_window(log: DataFrame, lg_k: int = LG_NOMINAL_ENTRIES) -> DataFrame:
     """Messages and estimated distinct ids per ten-minute window of createtime, late or not."""
     v = parse_messages(log).where(F.col("reason").isNull())
     return v.groupBy(epoch_floor(F.col("event_time"), MONITOR_WINDOW).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("messages"), F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("ids")
+        F.count(F.lit(1)).alias("messages"), distinct_estimate(F.col("id"), lg_k).alias("ids")
     )
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.functions.sketches import LG_NOMINAL_ENTRIES, distinct_estimate
+
 from logwright.functions.json import is_single_object, number_field, parse_object, string_field
 from logwright.functions.masking import mask_id, maskable
 from logwright.functions.numbers import decimal_text
@@ -26,8 +28,6 @@ LOG = "purchase_log"
 MONEY = "decimal(38,9)"
 # Points are spend divided by this, unrounded.
 SPEND_PER_POINT = 10
-# Estimates of distinct members use a mergeable HLL sketch of 2^LG_K buckets.
-SKETCH_LG_K = 14
 
 
 def parse_purchases(log: DataFrame) -> DataFrame:
@@ -145,13 +145,13 @@ def top_spenders(log: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "masked_id", "total", "purchases")
 
 
-def members_per_hour(log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct masked ids buying in each UTC hour (HLL sketch, mergeable)."""
+def members_per_hour(log: DataFrame, lg_k: int = LG_NOMINAL_ENTRIES) -> DataFrame:
+    """Estimated distinct masked ids buying in each UTC hour (theta sketch, mergeable)."""
     valid = parse_purchases(log).where(F.col("reason").isNull()).withColumn(
         "__t", parse_event_time(F.col("createtime"))
     ).where(F.col("__t").isNotNull())
     return valid.groupBy(epoch_floor(F.col("__t"), 3600).alias("hour_start")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("masked_id", lg_k)).alias("members")
+        distinct_estimate(F.col("masked_id"), lg_k).alias("members")
     )
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.functions.sketches import LG_NOMINAL_ENTRIES, distinct_estimate
+
 from logwright.functions.binary import long_to_bytes
 from logwright.functions.text import first_field, labelled_line, split_fields, utf8_text
 from logwright.operators.ranking import top_k
@@ -21,7 +23,6 @@ LOG = "text_log"
 DEFAULT_LABEL = "text-lines"
 # Heavy hitters are tokens with at least this share of all token occurrences.
 HEAVY_HITTER_SHARE = 0.001
-SKETCH_LG_K = 14
 
 
 def records(log: DataFrame, *cols: str) -> DataFrame:
@@ -115,16 +116,20 @@ def labelled(log: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
     )
 
 
-def distinct_token_estimates(log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def distinct_token_estimates(log: DataFrame, lg_k: int = LG_NOMINAL_ENTRIES) -> DataFrame:
     """Per record key, and overall (source null): exact token count and estimated distinct tokens.
 
+    Every key with a record gets a row, with zero counts when its records hold no token.
+
     One pass with ``rollup``; the grouping id separates the overall row from the group of
     records whose key is null, which only counts in the overall row.
     """
-    toks = tokens(log).withColumn("source", utf8_text("key"))
+    recs = records(log).select(utf8_text("key").alias("source"), split_fields(utf8_text("value")).alias("__f"))
+    # an outer explode keeps keys whose records hold no token, so every key gets a row
+    toks = recs.select("source", F.explode_outer("__f").alias("word"))
     agg = toks.rollup("source").agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("distinct_tokens"),
+        F.count("word").alias("tokens"),
+        distinct_estimate(F.col("word"), lg_k).alias("distinct_tokens"),
         F.grouping_id().alias("__g"),
     )
     return agg.where((F.col("__g") == 1) | F.col("source").isNotNull()).select("source", "tokens", "distinct_tokens")
@@ -203,3 +208,11 @@ def approx_distinct_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_tokens_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter tokens (at least 0.1% of occurrences) with their counts."""
     return heavy_hitters(read_log(spark, folder, LOG))
+
+
+def string_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text record copied to an output topic folder, duplicates kept, read back."""
+    from logwright.session import scratch_folder
+
+    written, _ = publish(read_log(spark, folder, LOG), scratch_folder(spark, "text-lines-copy"))
+    return written
