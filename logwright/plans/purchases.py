@@ -19,6 +19,7 @@ from logwright.functions.masking import mask_id, maskable
 from logwright.functions.numbers import decimal_text
 from logwright.functions.text import text_or_null, utf8_text
 from logwright.functions.times import epoch_floor, parse_event_time
+from logwright.operators.once import with_computed_once
 from logwright.operators.ranking import top_k
 from logwright.operators.running import running_aggregate
 from logwright.schemas import PURCHASE_TEXT_FIELDS
@@ -30,35 +31,38 @@ MONEY = "decimal(38,9)"
 SPEND_PER_POINT = 10
 
 
-def parse_purchases(log: DataFrame) -> DataFrame:
+def parse_purchases(log: DataFrame, text_fields=PURCHASE_TEXT_FIELDS, with_double: bool = True) -> DataFrame:
     """Envelope rows with the parsed payload, validity and the first failing reason.
 
-    Adds ``raw`` (UTF-8 text), ``is_object``, the text fields, ``amount_exact`` (decimal),
-    ``amount`` (double), ``masked_id`` and ``reason`` (null for a valid purchase):
-    null_value, malformed_json, bad_id or bad_amount.
+    Adds ``raw`` (UTF-8 text), ``is_object``, the text fields asked for (always ``id``),
+    ``amount_exact`` (decimal), ``amount`` (double, when asked for), ``masked_id`` and
+    ``reason`` (null for a valid purchase): null_value, malformed_json, bad_id or
+    bad_amount.  Only the fields asked for are extracted from the parsed payload.
     """
-    raw = utf8_text("value")
-    parsed = parse_object(F.col("raw"))
-    df = log.withColumn("raw", raw).withColumn("__json", parsed)
+    text = log.withColumn("raw", utf8_text("value"))
+    with_json = with_computed_once(text, {"__json": parse_object(F.col("raw"))})
     j = F.col("__json")
-    fields = {name: string_field(j, name) for name in PURCHASE_TEXT_FIELDS}
-    df = df.withColumn("is_object", is_single_object(F.col("raw"), j)).withColumns(fields)
-    df = df.withColumn("amount_exact", number_field(j, "amount", MONEY))
-    df = df.withColumn("amount", number_field(j, "amount", "double"))
+    wanted = ["id"] + [f for f in text_fields if f != "id"]
+    fields = {name: string_field(j, name) for name in wanted}
+    fields["is_object"] = is_single_object(F.col("raw"), j)
+    fields["amount_exact"] = number_field(j, "amount", MONEY)
+    if with_double:
+        fields["amount"] = number_field(j, "amount", "double")
+    df = with_computed_once(with_json, fields).drop("__json")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.col("is_object"), F.lit("malformed_json"))
         .when(F.col("id").isNull() | ~maskable(F.col("id")), F.lit("bad_id"))
         .when(F.col("amount_exact").isNull(), F.lit("bad_amount"))
     )
-    return df.withColumn("reason", reason).withColumn(
+    return with_computed_once(df, {"reason": reason}).withColumn(
         "masked_id", F.when(F.col("reason").isNull(), mask_id(F.col("id")))
-    ).drop("__json")
+    )
 
 
 def valid_purchases(log: DataFrame, *extra: str) -> DataFrame:
     """Distinct valid purchases: partition, offset, masked_id, amount_exact and ``extra``."""
-    parsed = parse_purchases(log).where(F.col("reason").isNull())
+    parsed = parse_purchases(log, list(extra), with_double=False).where(F.col("reason").isNull())
     return distinct_records(
         parsed.select("partition", "offset", "masked_id", "amount_exact", *extra), ["partition", "offset"]
     )
@@ -101,7 +105,7 @@ def receipt_lines(log: DataFrame) -> DataFrame:
 
 def quarantine(log: DataFrame) -> DataFrame:
     """Every distinct record that fails validation, with the first reason and the raw text."""
-    bad = parse_purchases(log).where(F.col("reason").isNotNull())
+    bad = parse_purchases(log, [], with_double=False).where(F.col("reason").isNotNull())
     return distinct_records(bad.select("partition", "offset", "reason", "raw"), ["partition", "offset"])
 
 
@@ -147,7 +151,7 @@ def top_spenders(log: DataFrame, k: int = 100) -> DataFrame:
 
 def members_per_hour(log: DataFrame, lg_k: int = LG_NOMINAL_ENTRIES) -> DataFrame:
     """Estimated distinct masked ids buying in each UTC hour (theta sketch, mergeable)."""
-    valid = parse_purchases(log).where(F.col("reason").isNull()).withColumn(
+    valid = parse_purchases(log, ["createtime"], with_double=False).where(F.col("reason").isNull()).withColumn(
         "__t", parse_event_time(F.col("createtime"))
     ).where(F.col("__t").isNotNull())
     return valid.groupBy(epoch_floor(F.col("__t"), 3600).alias("hour_start")).agg(

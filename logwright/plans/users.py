@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwright.functions.avro import avro_body, frame, frame_schema_id, framed_decoder
+from logwright.operators.once import with_computed_once
 from logwright.operators.tables import latest_per_key
 from logwright.plans.registry import registry, schema_text
 from logwright.schemas import USER_ROWS
@@ -49,8 +50,9 @@ def decode_users(log: DataFrame, schemas: DataFrame) -> DataFrame:
     ).join(reg.withColumnsRenamed({"schema_id": "__vid", "schema": "__vschema"}), "__vid", "left")
     key_decoder = framed_decoder([("user", T.StringType())])
     value_decoder = framed_decoder(USER_FIELDS)
-    decoded = with_schemas.withColumn("__k", key_decoder(F.col("key"), F.col("__kschema"))).withColumn(
-        "__v", value_decoder(F.col("value"), F.col("__vschema"))
+    decoded = with_computed_once(
+        with_schemas,
+        {"__k": key_decoder(F.col("key"), F.col("__kschema")), "__v": value_decoder(F.col("value"), F.col("__vschema"))},
     )
     value_is_record = F.col("__vschema").isNull() | F.col("__vschema").startswith("{")
     reason = (

@@ -48,10 +48,17 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 def distinct_records(df: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
     """One row per record: rows equal in topic, partition and offset are copies.
 
-    Project to the needed columns first so the shuffle only carries those.
+    Copies are equal in every column, and so in every column computed from them, so a
+    plain ``distinct`` over the projected columns removes them.  It plans as a hash
+    aggregate keyed by the row (``dropDuplicates`` on a subset keeps the other columns
+    with ``first``, which forces a sort-based aggregate).  Project to the needed columns
+    first, including the id columns, so the shuffle only carries those.
     """
     cols = id_columns or [c for c in ("topic", "partition", "offset") if c in df.columns]
-    return df.dropDuplicates(cols)
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record id columns {missing}")
+    return df.distinct()
 
 
 def decode_text(df: DataFrame, key: str = "key_text", value: str = "value_text") -> DataFrame:

@@ -112,7 +112,7 @@ def rewards_batch(spark: SparkSession, result: str, quarantine: str, state: str)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh, advanced = fresh_records(batch, positions, batch_id)
-        parsed = purchases.parse_purchases(fresh).select("partition", "offset", "reason", "raw", "masked_id", "amount_exact")
+        parsed = purchases.parse_purchases(fresh, [], with_double=False).select("partition", "offset", "reason", "raw", "masked_id", "amount_exact")
         parsed = parsed.persist()
         parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw").write.mode(
             "overwrite"
