@@ -19,10 +19,10 @@ from logwright.functions.text import split_fields, utf8_text
 from logwright.functions.times import utc_date
 from logwright.plans import devices, messages, plays, purchases, words
 from logwright.plans.users import decode_users
-from logwright.schemas import ENVELOPE_COLUMNS
+from logwright.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from logwright.sources.topics import read_log_stream
 from logwright.operators.windows import hopping_windows, tumbling_window, with_stream_time
-from logwright.streaming.versioned import VersionedTable
+from logwright.streaming.versioned import BatchLog, VersionedTable
 
 # Exact copies of a record share its timestamp; copies closer than this in record time
 # are removed by streaming deduplication, whose state is freed behind the watermark.
@@ -88,6 +88,10 @@ def _upsert_by_key(table: VersionedTable, keys: list[str]):
     return apply
 
 
+QUARANTINE = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+     T.StructField("reason", T.StringType()), T.StructField("raw", T.StringType())]
+)
 REWARDS_STATE = T.StructType(
     [T.StructField("masked_id", T.StringType()), T.StructField("spend", T.DecimalType(38, 9)),
      T.StructField("purchases", T.LongType())]
@@ -109,14 +113,13 @@ def rewards_batch(spark: SparkSession, result: str, quarantine: str, state: str)
     """
     positions = VersionedTable(spark, f"{state}/positions", POSITIONS)
     table = VersionedTable(spark, result, REWARDS_STATE)
+    bad_log = BatchLog(spark, quarantine, QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh, advanced = fresh_records(batch, positions, batch_id)
         parsed = purchases.parse_purchases(fresh, [], with_double=False).select("partition", "offset", "reason", "raw", "masked_id", "amount_exact")
         parsed = parsed.persist()
-        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/batch_id={batch_id}")
+        bad_log.append(parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw"), batch_id)
         delta = parsed.where(F.col("reason").isNull()).groupBy("masked_id").agg(
             F.sum("amount_exact").alias("spend"), F.count(F.lit(1)).alias("purchases")
         )
@@ -257,6 +260,7 @@ def coalesced_changes_stream(
     """
 
     positions = VersionedTable(spark, f"{checkpoint}/positions", POSITIONS)
+    change_log = BatchLog(spark, out, CHANGES)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh, advanced = fresh_records(batch, positions, batch_id)
@@ -267,7 +271,7 @@ def coalesced_changes_stream(
             F.when(devices.well_formed(F.col("__l.value")), F.col("__l.value")).alias("new_value"),
             F.col("__l.partition").alias("partition"), F.col("__l.offset").alias("offset"),
         )
-        changes.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        change_log.append(changes, batch_id)
         positions.write(advanced, batch_id)
 
     stream = _source(spark, source, max_files, **options)
@@ -380,7 +384,7 @@ def windowed_counts_batch(spark: SparkSession, spec: WindowSpec, state: str, fin
         closing = clocks.read().select(F.min("clock")).scalar()
         closed = (F.col("window_end") + F.make_interval(secs=F.lit(spec.grace))) <= closing
         merged = merged.cache()
-        merged.where(closed).write.mode("overwrite").parquet(f"{final_out}/batch_id={batch_id}")
+        BatchLog(spark, final_out, _counts_schema(spec)).append(merged.where(closed), batch_id)
         counts.write(merged.where(~closed), batch_id)
         merged.unpersist()
 
@@ -406,17 +410,18 @@ def window_counts_result(spark: SparkSession, spec: WindowSpec, state: str) -> D
 
 def final_counts_result(spark: SparkSession, spec: WindowSpec, final_out: str) -> DataFrame:
     """All windows appended so far as final."""
-    schema = _counts_schema(spec)
-    try:
-        return spark.read.schema(schema).parquet(final_out).select(*schema.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return BatchLog(spark, final_out, _counts_schema(spec)).read()
 
 
 # ---------------------------------------------------------------------------
 # Archives, consumer groups and inspectable state
 
 
+ARCHIVED = T.StructType(
+    list(ENVELOPE.fields) + [T.StructField("record_date", T.DateType())]
+)
+
+
 def archive_ingest_stream(
     spark: SparkSession, sources: list[str], archive: str, checkpoint: str, max_files: int | None = 1, **options
 ) -> StreamingQuery:
@@ -431,7 +436,7 @@ def archive_ingest_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh, advanced = fresh_records(batch, positions, batch_id)
         out = fresh.select(*ENVELOPE_COLUMNS).withColumn("record_date", utc_date(F.col("timestamp")))
-        out.write.mode("overwrite").partitionBy("topic", "record_date").parquet(f"{archive}/batch_id={batch_id}")
+        BatchLog(spark, archive, ARCHIVED).append(out, batch_id, ["topic", "record_date"])
         positions.write(advanced, batch_id)
 
     streams = [_source(spark, s, max_files, **options) for s in sources]
@@ -443,7 +448,15 @@ def archive_ingest_stream(
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archive's records: envelope columns and record_date."""
-    return spark.read.parquet(archive).select(*ENVELOPE_COLUMNS, "record_date")
+    return BatchLog(spark, archive, ARCHIVED).read()
+
+
+CONSUMED = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+     T.StructField("user", T.StringType()), T.StructField("schema_id", T.IntegerType()),
+     T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType()),
+     T.StructField("city", T.StringType()), T.StructField("score", T.IntegerType())]
+)
 
 
 def consume_incremental(
@@ -462,7 +475,7 @@ def consume_incremental(
         decoded = decode_users(fresh, schemas).where(F.col("reason").isNull()).select(
             "partition", "offset", "user", "schema_id", "name", "age", "city", "score"
         )
-        decoded.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        BatchLog(spark, out, CONSUMED).append(decoded, batch_id)
         positions.write(advanced, batch_id)
 
     stream = _source(spark, source, None, **options)
@@ -489,6 +502,16 @@ def window_state_stream(
     )
 
 
+def consumed(spark: SparkSession, out: str) -> DataFrame:
+    """Everything a consumer group has delivered so far."""
+    return BatchLog(spark, out, CONSUMED).read()
+
+
+def changes_result(spark: SparkSession, out: str) -> DataFrame:
+    """All coalesced changes so far."""
+    return BatchLog(spark, out, CHANGES).read()
+
+
 def read_window_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The window-count state of :func:`window_state_stream`, one row per open window and id."""
     state = spark.read.format("statestore").load(checkpoint)

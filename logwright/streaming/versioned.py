@@ -1,54 +1,84 @@
-"""A table kept as one Parquet folder per micro-batch id.
+"""Tables written once per micro-batch, safe to retry without removing anything.
 
-``foreachBatch`` may run a batch again after a failure.  Each batch reads the newest
-version older than itself and writes its own version with overwrite, so running a
-batch twice gives the same result.  Readers take the newest complete version.
+``foreachBatch`` may run a batch again after a failure.  Every attempt writes a new
+folder named by the batch id and a unique attempt id, and nothing is ever overwritten or
+deleted.  A folder counts once its write has committed (Spark's ``_SUCCESS`` marker);
+readers take one complete attempt per batch id.  Attempts of one batch read the same
+input and state, so any complete attempt is as good as another.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_PREFIX = "v="
+_PREFIX = "b="
 _DONE = "_SUCCESS"
 
 
-class VersionedTable:
-    """Versions of a table under ``path``, each a complete Parquet folder."""
-
+class _BatchFolders:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        """Ids of the complete versions, oldest first."""
-        jvm, p, fs = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
+    def _complete(self) -> dict[int, str]:
+        """Batch id -> one complete attempt folder."""
+        sc = self.spark.sparkContext
+        jvm = sc._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith(_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE)):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+            if not name.startswith(_PREFIX):
+                continue
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE)):
+                continue
+            batch = int(name[len(_PREFIX):].split("-", 1)[0])
+            found[batch] = max(found.get(batch, ""), f"{self.path}/{name}")
+        return found
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:020d}"
+    def _write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        folder = f"{self.path}/{_PREFIX}{batch_id:020d}-{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+
+
+class VersionedTable(_BatchFolders):
+    """A whole table per batch id; the newest complete version is current."""
+
+    def versions(self) -> list[int]:
+        return sorted(self._complete())
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest version older than ``before`` (or the newest), empty if there is none."""
-        candidates = [v for v in self.versions() if before is None or v < before]
-        if not candidates:
+        """The newest version older than ``before`` (or the newest), empty if none."""
+        complete = self._complete()
+        ids = [b for b in complete if before is None or b < before]
+        if not ids:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(candidates[-1]))
+        return self.spark.read.schema(self.schema).parquet(complete[max(ids)])
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version``, replacing a partial or earlier write of the same id."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._folder(version))
+        self._write(df.select(*self.schema.fieldNames()), version)
+
+
+class BatchLog(_BatchFolders):
+    """Rows appended per batch id; reading gives every batch once."""
+
+    def append(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        self._write(df, batch_id, partition_by)
+
+    def read(self) -> DataFrame:
+        folders = [f for _, f in sorted(self._complete().items())]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        # the attempt folders become a partition column ``b`` under the common base path
+        df = self.spark.read.option("basePath", self.path).parquet(*folders)
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
