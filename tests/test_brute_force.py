@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain Python over the same rows."""
+"""Queries without an SQL statement of their result, checked against plain Python over the same rows."""
 
 import json
 from collections import Counter

@@ -78,7 +78,7 @@ def test_long_bytes_round_trip(spark):
 
 
 def test_zigzag_varint_matches_avro_rules(spark):
-    def reference(n):
+    def expected_varint(n):
         z = (n << 1) ^ (n >> 63)
         z &= (1 << 64) - 1
         out = bytearray()
@@ -94,7 +94,7 @@ def test_zigzag_varint_matches_avro_rules(spark):
     vals = [0, -1, 1, -64, 63, 64, 300, 2**31 - 1, -(2**31), 2**63 - 1, -(2**63), 1000000007]
     df = spark.createDataFrame([(v,) for v in vals], "n bigint")
     got = [bytes(r[0]) for r in df.select(zigzag_varint(F.col("n"))).collect()]
-    assert got == [reference(v) for v in vals]
+    assert got == [expected_varint(v) for v in vals]
 
 
 def test_user_body_matches_published_encoding(spark):

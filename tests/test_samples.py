@@ -1,4 +1,4 @@
-"""The reference samples and our own edge cases, on rows built here."""
+"""Sample inputs of the jobs and edge cases, on rows built here."""
 
 import datetime as dt
 import json
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import T0, envelope
 from logwright.plans import devices, messages, plays, purchases, words
 
-# Purchases from the sample in the original job (names and addresses made up for the test).
+# Sample purchases; ids, names and addresses are made up for the test.
 SAMPLE_PURCHASES = [("FKJ10001V1", 15.8), ("FKJ10001V2", 55), ("FKJ10001V3", 1015), ("FKJ10001V4", 75.2),
                     ("FKJ10001V5", 10), ("FKJ10001V1", 2225), ("FKJ10001V1", 1115), ("FKJ10001V2", 335.8)]
 
