@@ -52,3 +52,19 @@ def join_fields(sep: str, *cols: Column) -> Column:
 def labelled_line(label: str, key: Column, value: Column) -> Column:
     """``[label]: key, value`` with nulls printed as ``null``."""
     return F.concat(F.lit(f"[{label}]: "), text_or_null(key), F.lit(", "), text_or_null(value))
+
+
+def object_text(name: str, fields: list[tuple[str, Column, bool]]) -> Column:
+    """Render a record as ``Name{a=1, b='x'}``: text fields quoted, nulls printed as null.
+
+    ``fields`` holds (label, value, quoted) triples in print order.
+    """
+    parts: list[Column] = [F.lit(name + "{")]
+    for i, (label, value, quoted) in enumerate(fields):
+        q = "'" if quoted else ""
+        parts.append(F.lit(("" if i == 0 else ", ") + f"{label}={q}"))
+        parts.append(text_or_null(value))
+        if quoted:
+            parts.append(F.lit("'"))
+    parts.append(F.lit("}"))
+    return F.concat(*parts)

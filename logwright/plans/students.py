@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.functions.numbers import strict_integer
-from logwright.functions.text import field, split_fields, text_or_null, utf8_text
+from logwright.functions.text import field, object_text, split_fields, text_or_null, utf8_text
 from logwright.schemas import STUDENT
 from logwright.session import scratch_folder
 from logwright.sources.topics import distinct_records, read_log
@@ -56,9 +56,10 @@ def render(json_records: DataFrame, label: str = LABEL) -> DataFrame:
     """Stage two: JSON payloads read back and printed as ``[student]: key, Student{...}``."""
     s = F.from_json(utf8_text("value"), STUDENT)
     df = json_records.select("partition", "offset", "key", utf8_text("value").alias("json"), s.alias("s"))
-    obj = F.concat(
-        F.lit("Student{name='"), text_or_null(F.col("s.name")), F.lit("', age="), text_or_null(F.col("s.age")),
-        F.lit(", city='"), text_or_null(F.col("s.city")), F.lit("', room="), text_or_null(F.col("s.room")), F.lit("}"),
+    obj = object_text(
+        "Student",
+        [("name", F.col("s.name"), True), ("age", F.col("s.age"), False),
+         ("city", F.col("s.city"), True), ("room", F.col("s.room"), False)],
     )
     line = F.concat(F.lit(f"[{label}]: "), text_or_null(utf8_text("key")), F.lit(", "), obj)
     return df.select("partition", "offset", "json", line.alias("line"))

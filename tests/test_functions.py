@@ -144,3 +144,11 @@ def test_json_field_types(spark):
     assert [r.id for r in rows] == [None, "ABCDE1", None, None]
     assert [r.name for r in rows] == ["x", None, None, None]
     assert [None if r.a is None else float(r.a) for r in rows] == [12.5, 1000.0, None, None]
+
+
+def test_object_text(spark):
+    from logwright.functions.text import object_text
+
+    df = spark.createDataFrame([(1, "zhangsan"), (2, None)], "id int, name string")
+    got = [r[0] for r in df.select(object_text("Student", [("id", F.col("id"), False), ("name", F.col("name"), True)])).collect()]
+    assert got == ["Student{id=1, name='zhangsan'}", "Student{id=2, name='null'}"]
