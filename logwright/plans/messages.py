@@ -154,3 +154,21 @@ def late_record_summary(spark: SparkSession, folder: str) -> DataFrame:
 def approx_ids_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct ids per ten-minute window."""
     return ids_per_window(read_log(spark, folder, LOG))
+
+
+def run_ingest_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Parse the message log once; write the typed table and the quarantine."""
+    from pyspark import StorageLevel
+
+    parsed = parse_messages(read_log(spark, folder, LOG)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outputs = {"messages": f"{out}/messages", "quarantine": f"{out}/quarantine"}
+        parsed.where(F.col("reason").isNull()).select(
+            "partition", "offset", "id", "type", "createtime", "event_time"
+        ).write.mode("errorifexists").parquet(outputs["messages"])
+        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw").write.mode(
+            "errorifexists"
+        ).parquet(outputs["quarantine"])
+        return outputs
+    finally:
+        parsed.unpersist()

@@ -237,3 +237,40 @@ def peek_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase log unchanged, with per-batch row, null and byte metrics observed."""
     observed, _ = peek(read_log(spark, folder, LOG))
     return observed
+
+
+def run_rewards_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Read and parse the purchase log once; write rewards, receipt lines and quarantine.
+
+    The parsed records are persisted for the three writes and released afterwards.
+    Returns the output folders.
+    """
+    from pyspark import StorageLevel
+
+    from logwright.sources.topics import write_keyed
+
+    parsed = parse_purchases(read_log(spark, folder, LOG), ["goods", "createtime"], with_double=False).select(
+        "partition", "offset", "reason", "raw", "masked_id", "amount_exact", "goods", "createtime"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = distinct_records(
+            parsed.where(F.col("reason").isNull()).drop("reason", "raw"), ["partition", "offset"]
+        )
+        totals = _totals(valid)
+        rewards_df = totals.select(
+            "masked_id", "total", (F.col("total") / F.lit(SPEND_PER_POINT)).alias("points"), "purchases"
+        )
+        line = F.concat_ws(
+            " ", F.col("masked_id"), text_or_null(F.col("goods")), decimal_text(F.col("amount_exact")),
+            text_or_null(F.col("createtime")),
+        )
+        bad = distinct_records(
+            parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw"), ["partition", "offset"]
+        )
+        outputs = {"rewards": f"{out}/rewards", "receipts": f"{out}/receipts", "quarantine": f"{out}/quarantine"}
+        write_keyed(rewards_df, outputs["rewards"], ["masked_id"])
+        valid.select("partition", "offset", line.alias("line")).write.mode("errorifexists").parquet(outputs["receipts"])
+        bad.write.mode("errorifexists").parquet(outputs["quarantine"])
+        return outputs
+    finally:
+        parsed.unpersist()

@@ -83,3 +83,21 @@ def student_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def student_csv_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """Student lines to JSON records through an intermediate folder, printed back."""
     return csv_to_json(spark, read_log(spark, folder, LOG), scratch_folder(spark, "student-json"))
+
+
+def run_ingest_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Parse the student log once; write the typed table and the quarantine."""
+    from pyspark import StorageLevel
+
+    parsed = parse_students(read_log(spark, folder, LOG)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outputs = {"students": f"{out}/students", "quarantine": f"{out}/quarantine"}
+        parsed.where(F.col("reason").isNull()).select("partition", "offset", "name", "age", "city", "room").write.mode(
+            "errorifexists"
+        ).parquet(outputs["students"])
+        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw").write.mode(
+            "errorifexists"
+        ).parquet(outputs["quarantine"])
+        return outputs
+    finally:
+        parsed.unpersist()

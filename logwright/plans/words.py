@@ -216,3 +216,17 @@ def string_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
 
     written, _ = publish(read_log(spark, folder, LOG), scratch_folder(spark, "text-lines-copy"))
     return written
+
+
+def run_uppercase_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Write upper-cased records and the quarantine of null values."""
+    log = read_log(spark, folder, LOG)
+    outputs = {"upper": f"{out}/upper", "quarantine": f"{out}/quarantine"}
+    uppercase(log).write.mode("errorifexists").parquet(outputs["upper"])
+    null_values(log).write.mode("errorifexists").parquet(outputs["quarantine"])
+    return outputs
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write rendered lines as a text output, one line per record."""
+    lines.select("line").write.mode("errorifexists").text(path)

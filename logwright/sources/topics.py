@@ -98,3 +98,12 @@ def write_topic(
     )
     out.write.mode(mode).partitionBy("partition").options(**options).format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def write_keyed(df: DataFrame, path: str, keys: list[str], files: int | None = None) -> None:
+    """Write a table clustered by its key: each key's rows in one file, sorted by key.
+
+    Readers that group or join by the key then read each key from one file.
+    """
+    clustered = df.repartition(files, *keys) if files else df.repartition(*keys)
+    clustered.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
