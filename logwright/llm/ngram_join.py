@@ -8,8 +8,7 @@ Two documents link when their sets of word shingles have a Jaccard similarity of
 * Small sets enumerate the 2-element subsets of that prefix, so they only meet documents
   that share two rare shingles.  Large sets, of which the subsets would be too many, enter
   the inverted list of each single prefix shingle.  The boundary is the size at which the
-  subsets of a set begin to cost more than scanning its lists, by the mean list length
-  measured on a fixed fraction of all shingle hashes.
+  subsets of a set begin to cost more than scanning its lists, by their mean length.
 * Lists are split by set size.  In lists of up to ``ALL_PAIRS`` sets all pairs are checked.
   In longer ones every set is first checked against one centre, and afterwards only sets
   of different components against each other, so a large group of near copies costs its
@@ -35,11 +34,9 @@ from logwright.llm.scratch import Scratch
 
 #: Lists up to this length are joined pair by pair.
 ALL_PAIRS = 8
-#: The most frequent shingles, ordered last.  The rest count as rare; this bounds the
-#: table that tasks hold and changes the order only, never the result.
-COMMON_SHINGLES = 200_000
-_SEEN = 3
-_SAMPLED = np.uint64(4095)
+#: Shingles that begin the sets of this many documents count as common and are ordered
+#: last, up to so many of the most frequent.  This changes the order only, never the result.
+COMMON_FROM, COMMON_SHINGLES = 12, 500_000
 _RANGES = 64
 
 
@@ -58,24 +55,25 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int):
 
 
 def _facts(width: int):
-    """Per document its set's key and size; per shingle seen often or sampled, how often."""
+    """Per document its set's key and size."""
 
     def scan(batches):
-        for batch, values, at, keys in _sets(batches, width):
-            shingle, seen = np.unique(values, return_counts=True)
-            kept = (seen >= _SEEN) | (shingle & _SAMPLED == 0)
-            shingle, seen = shingle[kept].view(np.int64), seen[kept]
-            n, m = len(keys), len(shingle)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([batch.column("doc_id").cast(pa.int64()), pa.nulls(m, pa.int64())]),
-                    pa.array([True] * n + [False] * m),
-                    pa.array(keys + [None] * m, pa.binary()),
-                    pa.array(np.concatenate([np.diff(at), seen]), pa.int64()),
-                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(shingle)]),
-                ],
-                names=["doc_id", "is_document", "set_key", "n", "shingle"],
-            )
+        for batch, _, at, keys in _sets(batches, width):
+            columns = [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(np.diff(at), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "n"])
+
+    return scan
+
+
+def _beginnings(width: int, percent: int):
+    """How many sets have a shingle in their prefix when all are ordered by hash alone."""
+
+    def scan(batches):
+        for _, values, at, keys in _sets(batches, width):
+            n = np.diff(at)
+            place = np.arange(len(values)) - np.repeat(at[:-1], n)
+            shingle, count = np.unique(values[place <= np.repeat(n - -(-n * percent // 100), n)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(count)], names=["shingle", "n"])
 
     return scan
 
@@ -140,77 +138,97 @@ def _ratio_allows(percent: int) -> Column:
 
 
 class _Join:
+    """One run of the join; sets are numbered, and x and y are the numbers of two sets."""
+
     def __init__(self, docs: DataFrame, width: int, percent: int):
         self.docs, self.width, self.percent = docs, width, percent
         self.scratch = Scratch(docs.sparkSession, "ngram-join")
 
-    def common_shingles(self, facts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    def common_shingles(self) -> tuple[tuple[np.ndarray, np.ndarray], int]:
         """The most frequent shingles with counts, and the size from which sets count as large."""
-        counts = self.scratch.keep(facts.where("NOT is_document").groupBy("shingle").agg(F.sum("n").alias("n")))
-        top = counts.where("n >= 8").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
+        counts = self.docs.select("text").mapInArrow(_beginnings(self.width, self.percent), "shingle long, n long")
+        counts = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+        counts = self.scratch.keep(counts)
+        common = F.col("n") >= COMMON_FROM
+        top = counts.where(common).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
         shingle = top["shingle"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(shingle)
-        rare = counts.where(f"n < 8 AND (shingle & {int(_SAMPLED)}) = 0")
-        others = rare.agg(F.coalesce(F.sum(F.expr("n * (n - 1)")) / F.sum("n"), F.lit(0.0))).first()[0]
+        others = counts.where(~common).agg(F.coalesce(F.avg(F.col("n") - 1), F.lit(0.0))).first()[0]
         # A prefix with d spare shingles has (d + 2)(d + 1) / 2 subsets, or d + 1 lists of 1 + others sets.
         spare = int(2 * (1 + others)) - 2
         return (shingle[order], top["n"].to_numpy(np.int64)[order]), (spare + 1) * 100 // (100 - self.percent)
 
-    def links(self, pairs: DataFrame, profiles: DataFrame, facts: DataFrame) -> DataFrame:
-        """Those of the candidate pairs (x, y) of sets that are similar enough."""
-        side = lambda name: profiles.select(F.col("set_key").alias(name), F.col("ranges").alias(f"{name}r"), F.col("n").alias(f"{name}n"))
+    def possible(self) -> Column:
+        """Whether two sets' counts by hash range allow the similarity.
+
+        With union u, similar sets differ in at most u - u * percent / 100 shingles, and
+        2u = xn + yn + difference.
+        """
         apart = F.aggregate(F.zip_with("xr", "yr", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, d: s + d)
-        # With union u, the sets differ in at most u - u * percent / 100 shingles, and 2u = xn + yn + difference.
-        possible = apart * (100 + self.percent) <= (F.col("xn") + F.col("yn")) * (100 - self.percent)
-        pairs = pairs.join(side("x"), "x").join(side("y"), "y").where(possible)
+        return apart * (100 + self.percent) <= (F.col("xn") + F.col("yn")) * (100 - self.percent)
+
+    def links(self, pairs: DataFrame, sets: DataFrame, facts: DataFrame) -> DataFrame:
+        """Those of the candidate pairs of sets that are similar enough."""
+        side = lambda name: sets.select(F.col("id").alias(name), F.col("ranges").alias(f"{name}r"), F.col("n").alias(f"{name}n"))
+        pairs = pairs.join(side("x"), "x").join(side("y"), "y").where(self.possible())
         pairs = self.scratch.keep(pairs.select("x", "y", "xn", "yn"))
-        needed = pairs.select(F.col("x").alias("set_key")).union(pairs.select("y")).distinct()
+        needed = pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct()
+        needed = self.scratch.keep(sets.select("id", "set_key").join(needed, "id", "left_semi"))
+        # Written tables have known sizes, so that texts are only shuffled where the ids are many.
         ids = facts.join(needed, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-        texts = self.docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+        ids = self.scratch.keep(ids.select("doc_id").distinct())
+        texts = self.docs.join(ids, "doc_id", "left_semi").select("text")
         found = texts.mapInArrow(_whole_sets(self.width), "set_key binary, shingles array<long>")
-        found = self.scratch.keep(found)
-        side = lambda name: found.dropDuplicates(["set_key"]).select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}s"))
+        found = self.scratch.keep(found.join(needed, "set_key").select("id", "shingles").dropDuplicates(["id"]))
+        side = lambda name: found.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}s"))
         shared = F.size(F.array_intersect("xs", "ys"))
         similar = shared * 100 >= (F.col("xn") + F.col("yn") - shared) * self.percent
-        return pairs.join(side("x"), "x").join(side("y"), "y").where(similar).select("x", "y")
+        return self.scratch.keep(pairs.join(side("x"), "x").join(side("y"), "y").where(similar).select("x", "y"))
 
-    def classes(self, facts: DataFrame) -> DataFrame:
-        """Sets that link with another one (x), with the least set of their class (y)."""
-        spark, percent = self.docs.sparkSession, self.percent
-        common, boundary = self.common_shingles(facts)
-        scan = _marks(self.width, percent, boundary, spark.sparkContext.broadcast(common))
-        sets = self.docs.select("text").mapInArrow(scan, "set_key binary, n long, ranges array<int>, marks array<long>")
-        sets = self.scratch.keep(sets.dropDuplicates(["set_key"]))
-        profiles = sets.select("set_key", "n", "ranges")
-        entries = sets.select("set_key", "n", F.explode("marks").alias("mark"))
+    def lists(self, sets: DataFrame) -> DataFrame:
+        """Inverted lists (list, id, n) of marks that several sets have."""
+        entries = sets.select("id", "n", F.explode("marks").alias("mark"))
         shared = entries.groupBy("mark").count().where("count > 1").select("mark")
         # Sets whose sizes allow a link are at most one size class apart, so they meet in the larger one's list.
-        size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent + 0.01))).cast("int")
+        size_class = F.floor(F.log("n") / F.log(F.lit(100 / self.percent + 0.01))).cast("int")
         entries = entries.join(shared, "mark", "left_semi")
         entries = entries.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
-        entries = self.scratch.keep(entries.select(F.xxhash64("mark", "class").alias("list"), "set_key", "n"))
-        centre = F.min_by(F.struct("set_key", "n"), F.xxhash64("list", "set_key"))
+        return self.scratch.keep(entries.select(F.xxhash64("mark", "class").alias("list"), "id", "n"))
+
+    def classes(self, facts: DataFrame) -> DataFrame:
+        """Keys of sets that link with another one, with the least set number of their class."""
+        common, boundary = self.common_shingles()
+        scan = _marks(self.width, self.percent, boundary, self.docs.sparkSession.sparkContext.broadcast(common))
+        sets = self.docs.select("text").mapInArrow(scan, "set_key binary, n long, ranges array<int>, marks array<long>")
+        sets = self.scratch.keep(sets.dropDuplicates(["set_key"]).withColumn("id", F.monotonically_increasing_id()))
+        entries = self.lists(sets)
+        centre = F.min_by(F.struct("id", "n"), F.xxhash64("list", "id"))
         lists = entries.groupBy("list").agg(F.count("*").alias("size"), centre.alias("c")).where("size > 1")
         lists = self.scratch.keep(lists)
-        as_x = [F.col("set_key").alias("x"), F.col("n").alias("xn")]
-        as_y = [F.col("set_key").alias("y"), F.col("n").alias("yn")]
+        as_x = [F.col("id").alias("x"), F.col("n").alias("xn")]
+        as_y = [F.col("id").alias("y"), F.col("n").alias("yn")]
         short = entries.join(lists.where(F.col("size") <= ALL_PAIRS).select("list"), "list", "left_semi")
-        pairs = short.select("list", *as_x).join(short.select("list", *as_y), "list")
+        ordered = (F.col("x") < F.col("y")) & _ratio_allows(self.percent)
+        pairs = short.select("list", *as_x).join(short.select("list", *as_y), "list").where(ordered).select("x", "y")
         long = entries.join(lists.where(F.col("size") > ALL_PAIRS).select("list", "c"), "list")
-        to_centre = long.select("list", *as_x, F.col("c.set_key").alias("y"), F.col("c.n").alias("yn"))
-        ordered = lambda p: p.where((F.col("x") != F.col("y")) & _ratio_allows(percent)).select(
-            F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
-        first = components(self.scratch, self.links(ordered(pairs.unionByName(to_centre)), profiles, facts))
+        to_centre = long.select(*as_x, F.col("c.id").alias("y"), F.col("c.n").alias("yn"))
+        to_centre = to_centre.where((F.col("x") != F.col("y")) & _ratio_allows(self.percent))
+        pairs = pairs.unionByName(to_centre.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")))
+        first = components(self.scratch, self.links(pairs.distinct(), sets, facts))
         # In long lists, the sets outside the largest component still have to meet all others.
-        own = F.coalesce(F.col("root"), F.col("set_key"))
-        long = long.join(first.select(F.col("x").alias("set_key"), F.col("y").alias("root")), "set_key", "left")
-        long = self.scratch.keep(long.select("list", "set_key", "n", own.alias("root")))
-        parts = long.groupBy("list", "root").count().groupBy("list").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("parts"))
-        long = long.join(parts.where("parts > 1"), "list")
-        rest = long.where("root <> main").select("list", *as_x, F.col("root").alias("xroot"))
-        pairs = rest.join(long.select("list", *as_y, F.col("root").alias("yroot")), "list").where("xroot <> yroot")
-        more = self.scratch.keep(self.links(ordered(pairs), profiles, facts))
-        return components(self.scratch, first.unionByName(more)) if more.take(1) else first
+        root = F.coalesce(F.col("y"), F.col("id")).alias("root")
+        long = long.join(first.withColumnRenamed("x", "id"), "id", "left").select("list", "id", "n", root)
+        long = self.scratch.keep(long)
+        parts = long.groupBy("list", "root").count().groupBy("list")
+        parts = parts.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
+        long = long.join(parts.select("list", "main"), "list").join(sets.select("id", "ranges"), "id")
+        rest = long.where("root <> main").select("list", *as_x, F.col("ranges").alias("xr"), F.col("root").alias("xroot"))
+        others = long.select("list", *as_y, F.col("ranges").alias("yr"), F.col("root").alias("yroot"))
+        pairs = rest.join(others, (rest["list"] == others["list"]) & (F.col("xroot") != F.col("yroot")) & _ratio_allows(self.percent) & self.possible())
+        more = self.links(pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), sets, facts)
+        linked = components(self.scratch, first.unionByName(more)) if more.take(1) else first
+        roots = linked.unionByName(linked.select(F.col("y").alias("x"), "y").distinct())
+        return self.scratch.keep(sets.select("id", "set_key").join(roots.withColumnRenamed("x", "id"), "id").select("set_key", F.col("y").alias("root")))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -228,15 +246,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         raise ValueError("percent must be from 50 to 99")
     docs = docs.select("doc_id", "text")
     join = _Join(docs, width, percent)
-    facts = docs.mapInArrow(_facts(width), "doc_id long, is_document boolean, set_key binary, n long, shingle long")
-    facts = join.scratch.keep(facts)
-    documents = facts.where("is_document").select("doc_id", "set_key", F.col("n").alias("n_shingles"))
-    classes = join.classes(facts)
-    sets = documents.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"))
-    sets = sets.join(classes.select(F.col("x").alias("set_key"), F.col("y").alias("root")), "set_key", "left")
-    sets = sets.withColumn("root", F.coalesce("root", "set_key"))
-    least = sets.groupBy("root").agg(F.min("least").alias("component_id"))
-    sets = join.scratch.keep(sets.join(least, "root").select("set_key", "component_id"))
+    documents = docs.mapInArrow(_facts(width), "doc_id long, set_key binary, n long")
+    documents = join.scratch.keep(documents.withColumnRenamed("n", "n_shingles"))
+    classes = join.classes(documents)
+    least = documents.join(classes, "set_key").groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    least = classes.join(least, "root").select("set_key", "class_id")
+    copies = documents.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    sets = copies.join(least, "set_key", "left").where("n > 1 OR class_id IS NOT NULL")
+    sets = join.scratch.keep(sets.select("set_key", F.coalesce("class_id", "least").alias("component_id")))
     return documents.join(sets, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

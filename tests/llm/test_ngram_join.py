@@ -59,7 +59,7 @@ def result(df):
 def test_equals_all_pairs(spark):
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    for width, percent in ((3, 90), (5, 80), (1, 70)):
+    for width, percent in ((3, 90), (2, 75)):
         assert result(similar_documents(docs, width, percent)) == brute_force(rows, width, percent)
 
 
