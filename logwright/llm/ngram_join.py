@@ -38,6 +38,7 @@ ALL_PAIRS = 8
 #: last, up to so many of the most frequent.  This changes the order only, never the result.
 COMMON_FROM, COMMON_SHINGLES = 12, 500_000
 _RANGES = 64
+_SET = "set_key binary, n long, ranges array<int>, odd array<long>, marks array<long>"
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int):
@@ -79,7 +80,11 @@ def _beginnings(width: int, percent: int):
 
 
 def _marks(width: int, percent: int, boundary: int, common):
-    """Per document that can link: its set's key, size, counts by hash range, and list marks."""
+    """Per document that can link: its set's key and size, and what is needed to find others.
+
+    ``ranges`` counts the shingles in 64 hash ranges, ``odd`` has a bit for each of 512 that
+    says whether its count is odd, and ``marks`` are the set's inverted lists.
+    """
 
     def marks_of(ordered: np.ndarray, n: int, spare: int) -> np.ndarray:
         found = []
@@ -106,16 +111,19 @@ def _marks(width: int, percent: int, boundary: int, common):
                 own, order = values[a:b], rank[a:b]
                 if order.any():
                     own = own[np.argsort(order, kind="stable")]
-                ranges = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=_RANGES)
-                rows[key] = (n, ranges.tolist(), marks_of(own, n, n - -(-n * percent // 100)).view(np.int64))
+                ranges = np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=_RANGES * 8)
+                odd = np.packbits((ranges & 1).astype(bool)).view(np.int64)
+                marks = marks_of(own, n, n - -(-n * percent // 100)).view(np.int64)
+                rows[key] = (n, ranges.reshape(_RANGES, 8).sum(axis=1), odd, marks)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(list(rows), pa.binary()),
                     pa.array([r[0] for r in rows.values()], pa.int64()),
                     pa.array([r[1] for r in rows.values()], pa.list_(pa.int32())),
                     pa.array([r[2] for r in rows.values()], pa.list_(pa.int64())),
+                    pa.array([r[3] for r in rows.values()], pa.list_(pa.int64())),
                 ],
-                names=["set_key", "n", "ranges", "marks"],
+                names=["set_key", "n", "ranges", "odd", "marks"],
             )
 
     return scan
@@ -158,19 +166,19 @@ class _Join:
         spare = int(2 * (1 + others)) - 2
         return (shingle[order], top["n"].to_numpy(np.int64)[order]), (spare + 1) * 100 // (100 - self.percent)
 
-    def possible(self) -> Column:
-        """Whether two sets' counts by hash range allow the similarity.
+    def possible(self, apart: Column) -> Column:
+        """Whether sets that differ in at least ``apart`` shingles can be similar enough.
 
         With union u, similar sets differ in at most u - u * percent / 100 shingles, and
         2u = xn + yn + difference.
         """
-        apart = F.aggregate(F.zip_with("xr", "yr", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, d: s + d)
         return apart * (100 + self.percent) <= (F.col("xn") + F.col("yn")) * (100 - self.percent)
 
     def links(self, pairs: DataFrame, sets: DataFrame, facts: DataFrame) -> DataFrame:
         """Those of the candidate pairs of sets that are similar enough."""
         side = lambda name: sets.select(F.col("id").alias(name), F.col("ranges").alias(f"{name}r"), F.col("n").alias(f"{name}n"))
-        pairs = pairs.join(side("x"), "x").join(side("y"), "y").where(self.possible())
+        apart = F.aggregate(F.zip_with("xr", "yr", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, d: s + d)
+        pairs = pairs.join(side("x"), "x").join(side("y"), "y").where(self.possible(apart))
         pairs = self.scratch.keep(pairs.select("x", "y", "xn", "yn"))
         needed = pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct()
         needed = self.scratch.keep(sets.select("id", "set_key").join(needed, "id", "left_semi"))
@@ -199,7 +207,7 @@ class _Join:
         """Keys of sets that link with another one, with the least set number of their class."""
         common, boundary = self.common_shingles()
         scan = _marks(self.width, self.percent, boundary, self.docs.sparkSession.sparkContext.broadcast(common))
-        sets = self.docs.select("text").mapInArrow(scan, "set_key binary, n long, ranges array<int>, marks array<long>")
+        sets = self.docs.select("text").mapInArrow(scan, _SET)
         sets = self.scratch.keep(sets.dropDuplicates(["set_key"]).withColumn("id", F.monotonically_increasing_id()))
         entries = self.lists(sets)
         centre = F.min_by(F.struct("id", "n"), F.xxhash64("list", "id"))
@@ -221,10 +229,13 @@ class _Join:
         long = self.scratch.keep(long)
         parts = long.groupBy("list", "root").count().groupBy("list")
         parts = parts.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-        long = long.join(parts.select("list", "main"), "list").join(sets.select("id", "ranges"), "id")
-        rest = long.where("root <> main").select("list", *as_x, F.col("ranges").alias("xr"), F.col("root").alias("xroot"))
-        others = long.select("list", *as_y, F.col("ranges").alias("yr"), F.col("root").alias("yroot"))
-        pairs = rest.join(others, (rest["list"] == others["list"]) & (F.col("xroot") != F.col("yroot")) & _ratio_allows(self.percent) & self.possible())
+        long = long.join(parts.select("list", "main"), "list").join(sets.select("id", "odd"), "id")
+        rest = long.where("root <> main").select("list", *as_x, F.col("odd").alias("xo"), F.col("root").alias("xroot"))
+        others = long.select("list", *as_y, F.col("odd").alias("yo"), F.col("root").alias("yroot"))
+        # Copies that are just too unlike meet in many lists, so the bound is part of the join.
+        apart = sum(F.bit_count(F.get("xo", F.lit(i)).bitwiseXOR(F.get("yo", F.lit(i)))) for i in range(8))
+        meet = (rest["list"] == others["list"]) & (F.col("xroot") != F.col("yroot"))
+        pairs = rest.join(others, meet & _ratio_allows(self.percent) & self.possible(apart))
         more = self.links(pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), sets, facts)
         linked = components(self.scratch, first.unionByName(more)) if more.take(1) else first
         roots = linked.unionByName(linked.select(F.col("y").alias("x"), "y").distinct())
