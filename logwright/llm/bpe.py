@@ -54,15 +54,23 @@ def boundaries(split, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) ->
     return ends
 
 
-class Encoder:
-    """Token ids of pre-tokens; frequent ones are remembered."""
+class Encoder(dict):
+    """Token ids by pre-token, worked out when first asked for."""
+
+    MOST_KEPT = 1 << 20
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
-        self.piece = lru_cache(maxsize=1 << 19)(self._piece)
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        if len(self) >= self.MOST_KEPT:
+            self.clear()
+        self[piece] = ids = self._ids(piece)
+        return ids
+
+    def _ids(self, piece: str) -> tuple[int, ...]:
         data, ranks = piece.encode(), self.ranks
         if data in ranks:
             return (ranks[data],)
@@ -113,7 +121,7 @@ class Encoder:
         else:
             ends = boundaries(self.split, text, chunk, overlap)
             pieces = (text[a:b] for a, b in zip(ends, ends[1:]))
-        return list(chain.from_iterable(map(self.piece, pieces)))
+        return list(chain.from_iterable(map(self.__getitem__, pieces)))
 
 
 @lru_cache(maxsize=2)

@@ -44,11 +44,18 @@ def _hashes(key: str) -> list[Column]:
     return [F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")]
 
 
-def keys_by_document(docs: DataFrame, min_chars: int, *columns: Column) -> DataFrame:
-    """The hash of each distinct line key of each document that is long enough to count."""
-    keys = F.explode(F.array_distinct(F.transform(_lines(), line_key)))
-    rows = docs.select(*columns, keys.alias("key")).where(F.length("key") >= min_chars)
-    return rows.select(*rows.columns[:-1], *_hashes("key"))
+def document_lines(docs: DataFrame, min_chars: int, batches: int) -> DataFrame:
+    """Place and key hash of every line whose key is long enough to count.
+
+    A document is known by ``doc_id`` and ``of``, the hash of its text.  ``batch`` is the
+    batch in which it is counted.
+    """
+    lines = docs.select(
+        "doc_id", F.xxhash64("text").alias("of"), F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch"),
+        F.posexplode(_lines()).alias("at", "line"),
+    )
+    lines = lines.withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_chars)
+    return lines.select("doc_id", "of", "batch", "at", *_hashes("key"))
 
 
 class LineRuns:
@@ -69,8 +76,8 @@ class LineRuns:
         return reduce(DataFrame.unionByName, self.repeated)
 
     def add(self, keys: DataFrame) -> None:
-        """Add a batch: a row with the key hash for each document and distinct key."""
-        counts = keys.groupBy(*_HASH).agg(F.count("*").alias("n"))
+        """Add a batch of documents' lines (doc_id, h1, h2); a document counts once for each key."""
+        counts = keys.select("doc_id", *_HASH).distinct().groupBy(*_HASH).agg(F.count("*").alias("n"))
         own = counts.join(self.known().hint("merge"), _HASH, "left_anti")
         self.levels[0].append(self.scratch.keep(own.sortWithinPartitions(*_HASH)))
         for level, runs in enumerate(self.levels):
@@ -99,25 +106,22 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     Keys shorter than ``min_chars`` code points are never dropped.  Adds ``n_lines``, the
     lines before, and ``n_dropped``; columns of these names are replaced.  A null or empty
     text is one empty line.  A document of which every line is dropped has an empty text.
-    Repeated rows count as documents of their own.
+    Rows with the same doc_id count as one document.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_dropped")
     runs = LineRuns(spark, min_docs)
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    arrived = runs.scratch.keep(keys_by_document(docs, min_chars, batch.alias("batch")))
+    lines = runs.scratch.keep(document_lines(docs, min_chars, batches))
     for number in range(batches):
-        runs.add(arrived.where(F.col("batch") == number))
+        runs.add(lines.where(F.col("batch") == number))
     text_hash = F.xxhash64("text")
-    lines = docs.select("doc_id", text_hash.alias("of"), F.posexplode(_lines()).alias("at", "line"))
-    lines = lines.select("doc_id", "of", "at", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_chars)
-    lines = lines.select("doc_id", "of", "at", *_hashes("key")).join(runs.all_repeated(), _HASH)
+    lines = lines.select("doc_id", "of", "at", *_HASH).join(runs.all_repeated(), _HASH)
     drops = lines.groupBy("doc_id", "of").agg(F.sort_array(F.collect_set("at")).alias("drops"))
     drops = drops.select(F.col("doc_id").alias("its_id"), F.col("of").alias("its_text"), "drops")
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (text_hash == F.col("its_text"))
     found = docs.join(runs.scratch.keep(drops), same, "left")
     # The kept lines are those before, between and after the dropped ones.
-    edges = F.concat(F.array(F.lit(-1)), F.coalesce("drops", F.array().cast("array<int>")), F.array(F.size(_lines())))
+    edges = F.concat(F.array(F.lit(-1)), F.coalesce("drops", F.array().cast("array<int>")), F.array(F.size("all_lines")))
     between = F.zip_with(F.slice(edges, 1, F.size(edges) - 1), F.slice(edges, 2, F.size(edges) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     kept = F.flatten(F.transform(between, lambda e: F.slice(F.col("all_lines"), e["a"] + 2, e["b"] - e["a"] - 1)))
     text = F.when(F.col("drops").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
