@@ -6,7 +6,6 @@ from logwright.functions.text import (
     field,
     first_field,
     text_or_null,
-    join_fields,
     labelled_line,
 )
 from logwright.functions.numbers import strict_integer, decimal_text
@@ -25,7 +24,6 @@ __all__ = [
     "field",
     "first_field",
     "text_or_null",
-    "join_fields",
     "labelled_line",
     "strict_integer",
     "decimal_text",

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 # JSON white space is space, tab, line feed and carriage return.
 _OPENS_OBJECT = r"^[ \t\r\n]*\{"
-_CLOSES_OBJECT = r"\}[ \t\r\n]*$"
+_CLOSES_OBJECT = r"\}[ \t\r\n]*\z"
 # A decimal number held in a JSON string: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# Only such text could close the bracket around a payload and go on behind it.
+_CLOSES_BRACKET = r"\}[ \t\r\n]*\]"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -26,8 +28,10 @@ def parse_object(text: Column) -> Column:
 
 def is_single_object(text: Column, parsed: Column) -> Column:
     """True when the text is exactly one JSON object, white space around it allowed."""
+    in_braces = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     return (
         parsed.isNotNull()
+        & F.when(text.rlike(_CLOSES_BRACKET), in_braces).otherwise(F.lit(True))
         & text.rlike(_OPENS_OBJECT)
         & text.rlike(_CLOSES_OBJECT)
         & F.variant_get(parsed, "$[1]", "variant").isNull()

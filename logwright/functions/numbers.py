@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only: no spaces, no decimal point.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strict_integer(text: Column, type_name: str = "bigint") -> Column:

@@ -44,11 +44,6 @@ def text_or_null(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("null"))
 
 
-def join_fields(sep: str, *cols: Column) -> Column:
-    """Join values with a separator; nulls print as ``null`` instead of being skipped."""
-    return F.concat_ws(sep, *[text_or_null(c) for c in cols])
-
-
 def labelled_line(label: str, key: Column, value: Column) -> Column:
     """``[label]: key, value`` with nulls printed as ``null``."""
     return F.concat(F.lit(f"[{label}]: "), text_or_null(key), F.lit(", "), text_or_null(value))

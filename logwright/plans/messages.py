@@ -72,7 +72,7 @@ def window_counts(log: DataFrame, closed: bool, grace: int = GRACE) -> DataFrame
     The closing clock (the least final stream time over partitions) is a scalar subquery.
     """
     j = judged(log, grace)
-    clock = closing_clock(j, "stream_time")
+    clock = closing_clock(ingest(log), "event_time")
     counts = j.where("counted").groupBy("id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
     is_closed = counts["window_end"] + F.make_interval(secs=F.lit(grace)) <= clock
     return counts.where(is_closed if closed else ~is_closed)

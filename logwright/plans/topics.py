@@ -55,7 +55,9 @@ def hot_keys(logs: DataFrame, k: int = HOT_KEYS) -> DataFrame:
     recs = distinct_records(logs.select(*RECORD_ID, "key"), RECORD_ID)
     per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("__all"))
-    ranked = top_k(per_key.where(F.col("key").isNotNull()), k, [F.col("records").desc(), F.col("key").asc()], ["topic"])
+    # Null keys rank last and are dropped afterwards, so that both uses share one aggregate.
+    order = [F.col("key").isNull(), F.col("records").desc(), F.col("key").asc()]
+    ranked = top_k(per_key, k, order, ["topic"]).where(F.col("key").isNotNull())
     return ranked.join(totals, "topic").select(
         "topic", F.col("rank").cast("int"), "key", "records", (F.col("records") / F.col("__all")).alias("share")
     )

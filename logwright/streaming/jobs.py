@@ -24,10 +24,6 @@ from logwright.sources.topics import read_log_stream
 from logwright.operators.windows import hopping_windows, tumbling_window, with_stream_time
 from logwright.streaming.versioned import BatchLog, VersionedTable
 
-# Exact copies of a record share its timestamp; copies closer than this in record time
-# are removed by streaming deduplication, whose state is freed behind the watermark.
-DEDUPE_HORIZON = "1 hour"
-
 
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
@@ -44,35 +40,24 @@ def _source(spark: SparkSession, source: str, max_files: int | None, **options)
     return read_log_stream(spark, source, **opts)
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop replayed copies of records (same topic, partition, offset) from a stream."""
-    keys = [c for c in ("topic", "partition", "offset") if c in stream.columns] + ["timestamp"]
-    return stream.withWatermark("timestamp", horizon).dropDuplicates(keys)
-
-
-POSITIONS = T.StructType(
+DELIVERED = T.StructType(
     [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-     T.StructField("last_offset", T.LongType())]
+     T.StructField("offset", T.LongType())]
 )
 
 
-def fresh_records(batch: DataFrame, positions: VersionedTable, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Records of a micro-batch not delivered before, and the advanced positions.
+def fresh_records(batch: DataFrame, delivered: BatchLog, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Records of a micro-batch not delivered before, and their ids to remember.
 
-    A topic partition delivers its records in offset order, so a record at or below the
-    partition's last delivered offset is a replay.  Copies inside the batch are dropped
-    by (topic, partition, offset).  Exact, with state of one row per topic partition.
+    A record is known by (topic, partition, offset), so files may arrive in any order.
+    Only ids in the offset range of the batch are read back.
     """
-    prev = positions.read(before=batch_id)
-    recs = batch.dropDuplicates(["topic", "partition", "offset"])
-    fresh = recs.join(prev, ["topic", "partition"], "left").where(
-        F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
-    ).drop("last_offset")
-    moved = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("__o"))
-    advanced = prev.join(moved, ["topic", "partition"], "full_outer").select(
-        "topic", "partition", F.greatest("last_offset", "__o").alias("last_offset")
-    )
-    return fresh, advanced
+    ids = DELIVERED.fieldNames()
+    records = batch.dropDuplicates(ids)
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    known = delivered.read(before=batch_id).where(F.col("offset").between(low, high))
+    fresh = records.join(known, ids, "left_anti")
+    return fresh, fresh.select(*ids)
 
 
 # ---------------------------------------------------------------------------
@@ -108,15 +93,15 @@ def _add_counts(old: DataFrame, delta: DataFrame, keys: list[str], measures: lis
 def rewards_batch(spark: SparkSession, result: str, quarantine: str, state: str):
     """``foreachBatch`` function: new purchases added to the running spend per masked id.
 
-    Invalid records are written to the quarantine under the batch id.  State (positions
+    Invalid records are written to the quarantine under the batch id.  State (record ids
     and totals) is versioned by batch id, so a retried batch rewrites the same version.
     """
-    positions = VersionedTable(spark, f"{state}/positions", POSITIONS)
+    delivered = BatchLog(spark, f"{state}/delivered", DELIVERED)
     table = VersionedTable(spark, result, REWARDS_STATE)
     bad_log = BatchLog(spark, quarantine, QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh, advanced = fresh_records(batch, positions, batch_id)
+        fresh, ids = fresh_records(batch, delivered, batch_id)
         parsed = purchases.parse_purchases(fresh, [], with_double=False).select("partition", "offset", "reason", "raw", "masked_id", "amount_exact")
         parsed = parsed.persist()
         bad_log.append(parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw"), batch_id)
@@ -124,7 +109,7 @@ def rewards_batch(spark: SparkSession, result: str, quarantine: str, state: str)
             F.sum("amount_exact").alias("spend"), F.count(F.lit(1)).alias("purchases")
         )
         table.write(_add_counts(table.read(before=batch_id), delta, ["masked_id"], ["spend", "purchases"]), batch_id)
-        positions.write(advanced, batch_id)
+        delivered.append(ids, batch_id)
         parsed.unpersist()
 
     return apply
@@ -132,7 +117,7 @@ def rewards_batch(spark: SparkSession, result: str, quarantine: str, state: str)
 
 def rewards_stream(
     spark: SparkSession, source: str, result: str, quarantine: str, checkpoint: str,
-    max_files: int | None = 1, **options,
+    max_files: int | None = None, **options,
 ) -> StreamingQuery:
     """The rewards job over a purchase stream: totals kept durably, updated each batch."""
     stream = _source(spark, source, max_files, **options)
@@ -155,21 +140,21 @@ WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField
 
 def word_count_batch(spark: SparkSession, result: str, state: str):
     """``foreachBatch`` function: token counts of new records added to the counts table."""
-    positions = VersionedTable(spark, f"{state}/positions", POSITIONS)
+    delivered = BatchLog(spark, f"{state}/delivered", DELIVERED)
     table = VersionedTable(spark, result, WORD_COUNTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh, advanced = fresh_records(batch, positions, batch_id)
+        fresh, ids = fresh_records(batch, delivered, batch_id)
         toks = fresh.select(F.explode(split_fields(utf8_text("value"))).alias("word"))
         delta = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         table.write(_add_counts(table.read(before=batch_id), delta, ["word"], ["count"]), batch_id)
-        positions.write(advanced, batch_id)
+        delivered.append(ids, batch_id)
 
     return apply
 
 
 def word_count_stream(
-    spark: SparkSession, source: str, result: str, checkpoint: str, max_files: int | None = 1, **options
+    spark: SparkSession, source: str, result: str, checkpoint: str, max_files: int | None = None, **options
 ) -> StreamingQuery:
     """Word count over a text stream: counts kept durably, updated each batch."""
     stream = _source(spark, source, max_files, **options)
@@ -226,7 +211,7 @@ def merge_updates(table: VersionedTable):
 
 
 def upsert_merge_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = 1, **options
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, **options
 ) -> StreamingQuery:
     """Merge the device update stream into a keyed target table, batch by batch."""
     table = VersionedTable(spark, target, MERGED)
@@ -251,7 +236,7 @@ CHANGES = T.StructType(
 
 
 def coalesced_changes_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = 1, **options
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, **options
 ) -> StreamingQuery:
     """The filtered table's changes merged per micro-batch: one change per key and batch.
 
@@ -259,11 +244,11 @@ def coalesced_changes_stream(
     formed, else a delete.  Each batch's changes are written under its own batch id.
     """
 
-    positions = VersionedTable(spark, f"{checkpoint}/positions", POSITIONS)
+    delivered = BatchLog(spark, f"{checkpoint}/delivered", DELIVERED)
     change_log = BatchLog(spark, out, CHANGES)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh, advanced = fresh_records(batch, positions, batch_id)
+        fresh, ids = fresh_records(batch, delivered, batch_id)
         recs = devices.keyed_records(fresh)
         latest = recs.groupBy("key").agg(F.max(F.struct("offset", "partition", "value")).alias("__l"))
         changes = latest.select(
@@ -272,7 +257,7 @@ def coalesced_changes_stream(
             F.col("__l.partition").alias("partition"), F.col("__l.offset").alias("offset"),
         )
         change_log.append(changes, batch_id)
-        positions.write(advanced, batch_id)
+        delivered.append(ids, batch_id)
 
     stream = _source(spark, source, max_files, **options)
     return run(
@@ -342,23 +327,31 @@ def _counts_schema(spec: WindowSpec) -> T.StructType:
     return T.StructType([T.StructField("id", spec.id_type)] + WINDOW_COUNTS.fields[1:])
 
 
-def windowed_counts_batch(spark: SparkSession, spec: WindowSpec, state: str, final_out: str | None):
+def windowed_counts_batch(
+    spark: SparkSession, spec: WindowSpec, state: str, final_out: str | None, partitions: list[int] | None = None
+):
     """``foreachBatch`` function counting records per id and window, lateness per record.
 
     State, one version per batch: each partition's clock (stream time) and last offset,
     and the counts of windows still open.  With ``final_out`` a window is appended there
     once, when every partition's clock has passed its end plus grace, and its state is
-    freed; without it, counts are upserted and kept.
+    freed; without it, counts are upserted and kept.  ``partitions`` lists the topic's
+    partitions: no window closes before each of them has delivered a record.
+
+    Lateness depends on the order of records, so a new record that arrives behind a later
+    one of its partition from an earlier batch stops the query with an error.
     """
     clocks = VersionedTable(spark, f"{state}/clocks", CLOCKS)
     counts = VersionedTable(spark, f"{state}/counts", _counts_schema(spec))
+    delivered = BatchLog(spark, f"{state}/delivered", DELIVERED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         prev = clocks.read(before=batch_id)
-        recs = spec.prepare(batch).dropDuplicates(["partition", "offset"])
-        recs = recs.join(prev.withColumnRenamed("clock", "__seed"), "partition", "left").where(
-            F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
-        )
+        fresh, ids = fresh_records(batch, delivered, batch_id)
+        recs = spec.prepare(fresh).join(prev.withColumnRenamed("clock", "__seed"), "partition", "left")
+        behind = recs.where(F.col("offset") < F.col("last_offset")).select("partition", "offset").first()
+        if behind:
+            raise ValueError(f"partition {behind.partition}: offset {behind.offset} arrived out of order")
         timed = with_stream_time(recs, "time", "__run").withColumn(
             "stream_time", F.greatest(F.col("__run"), F.coalesce(F.col("__seed"), F.col("__run")))
         )
@@ -378,11 +371,16 @@ def windowed_counts_batch(spark: SparkSession, spec: WindowSpec, state: str, fin
             F.greatest("last_offset", "__o").alias("last_offset"),
         )
         clocks.write(new_clocks, batch_id)
+        delivered.append(ids, batch_id)
         if final_out is None:
             counts.write(merged, batch_id)
             return
-        closing = clocks.read().select(F.min("clock")).scalar()
-        closed = (F.col("window_end") + F.make_interval(secs=F.lit(spec.grace))) <= closing
+        now = clocks.read()
+        if partitions:
+            now = spark.createDataFrame([(p,) for p in partitions], "partition int").join(now, "partition", "left")
+        # The least clock, or null (nothing closes) while a partition has none.
+        closing = now.select(F.when(F.count("clock") == F.count("*"), F.min("clock"))).scalar()
+        closed = F.coalesce(F.col("window_end") + F.make_interval(secs=F.lit(spec.grace)) <= closing, F.lit(False))
         merged = merged.cache()
         BatchLog(spark, final_out, _counts_schema(spec)).append(merged.where(closed), batch_id)
         counts.write(merged.where(~closed), batch_id)
@@ -393,12 +391,12 @@ def windowed_counts_batch(spark: SparkSession, spec: WindowSpec, state: str, fin
 
 def windowed_counts_stream(
     spark: SparkSession, spec: WindowSpec, source: str, state: str, checkpoint: str,
-    final_out: str | None = None, max_files: int | None = 1, **options,
+    final_out: str | None = None, partitions: list[int] | None = None, max_files: int | None = None, **options,
 ) -> StreamingQuery:
     """Run a windowed count over a topic stream; see :func:`windowed_counts_batch`."""
     stream = _source(spark, source, max_files, **options)
     return run(
-        stream.writeStream.foreachBatch(windowed_counts_batch(spark, spec, state, final_out))
+        stream.writeStream.foreachBatch(windowed_counts_batch(spark, spec, state, final_out, partitions))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
@@ -423,21 +421,21 @@ ARCHIVED = T.StructType(
 
 
 def archive_ingest_stream(
-    spark: SparkSession, sources: list[str], archive: str, checkpoint: str, max_files: int | None = 1, **options
+    spark: SparkSession, sources: list[str], archive: str, checkpoint: str, max_files: int | None = None, **options
 ) -> StreamingQuery:
     """Copy topics into an archive partitioned by topic and UTC record date, exactly once.
 
     The topics are read as one stream.  Each micro-batch writes its new records under its
     own batch id (then topic and date), replacing any earlier attempt of the same batch,
-    and replays are recognised by offset, so no record is lost or written twice.
+    and replays are recognised by record id, so no record is lost or written twice.
     """
-    positions = VersionedTable(spark, f"{checkpoint}/positions", POSITIONS)
+    delivered = BatchLog(spark, f"{checkpoint}/delivered", DELIVERED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh, advanced = fresh_records(batch, positions, batch_id)
+        fresh, ids = fresh_records(batch, delivered, batch_id)
         out = fresh.select(*ENVELOPE_COLUMNS).withColumn("record_date", utc_date(F.col("timestamp")))
         BatchLog(spark, archive, ARCHIVED).append(out, batch_id, ["topic", "record_date"])
-        positions.write(advanced, batch_id)
+        delivered.append(ids, batch_id)
 
     streams = [_source(spark, s, max_files, **options) for s in sources]
     return run(
@@ -464,19 +462,19 @@ def consume_incremental(
 ) -> StreamingQuery:
     """One run of a named consumer group: decode the user records not read before.
 
-    The group's position is the query's checkpoint (and the offsets kept with it); each
+    The group's position is the query's checkpoint (and the record ids kept with it); each
     run reads what arrived since the last run and writes the decoded rows under the
     batch id.
     """
-    positions = VersionedTable(spark, f"{checkpoint}/positions", POSITIONS)
+    delivered = BatchLog(spark, f"{checkpoint}/delivered", DELIVERED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh, advanced = fresh_records(batch, positions, batch_id)
+        fresh, ids = fresh_records(batch, delivered, batch_id)
         decoded = decode_users(fresh, schemas).where(F.col("reason").isNull()).select(
             "partition", "offset", "user", "schema_id", "name", "age", "city", "score"
         )
         BatchLog(spark, out, CONSUMED).append(decoded, batch_id)
-        positions.write(advanced, batch_id)
+        delivered.append(ids, batch_id)
 
     stream = _source(spark, source, None, **options)
     return run(
@@ -487,7 +485,7 @@ def consume_incremental(
 
 def window_state_stream(
     spark: SparkSession, source: str, checkpoint: str, name: str = "message_minute_counts",
-    grace: str = "30 seconds", max_files: int | None = 1, **options,
+    grace: str = "30 seconds", max_files: int | None = None, **options,
 ) -> StreamingQuery:
     """A named windowed count whose state lives in the checkpoint and can be inspected.
 

@@ -75,8 +75,9 @@ class BatchLog(_BatchFolders):
     def append(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         self._write(df, batch_id, partition_by)
 
-    def read(self) -> DataFrame:
-        folders = [f for _, f in sorted(self._complete().items())]
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of every batch, or of those older than ``before``."""
+        folders = [f for b, f in sorted(self._complete().items()) if before is None or b < before]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         # the attempt folders become a partition column ``b`` under the common base path

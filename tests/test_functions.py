@@ -97,18 +97,19 @@ def test_zigzag_varint_matches_avro_rules(spark):
     assert got == [expected_varint(v) for v in vals]
 
 
-def test_user_body_matches_published_encoding(spark):
-    df = spark.createDataFrame([("zhangsan", 11, None, 100)], "name string, age int, city string, score int")
+def test_user_body_bytes(spark):
+    # Worked out by hand: lengths and numbers are doubled, 00 stands before a value, 02 for null.
+    df = spark.createDataFrame([("Al", 3, None, 64)], "name string, age int, city string, score int")
     body = df.select(avro_body(USER_SCHEMA, {c: F.col(c) for c in df.columns})).first()[0]
-    assert bytes(body).hex() == "107a68616e6773616e" + "0016" + "02" + "00c801"
+    assert bytes(body).hex() == "04416c" + "0006" + "02" + "008001"
 
 
 def test_framed_decode_round_trip_and_faults(spark):
-    df = spark.createDataFrame([("lisi", 22, "shanghai", 200), ("wangwu", None, None, None)],
+    df = spark.createDataFrame([("Bo", 70, "Ulm", -5), ("Cy", None, None, None)],
                                "name string, age int, city string, score int")
     framed = [bytes(r[0]) for r in df.select(frame(2, avro_body(USER_SCHEMA, {c: F.col(c) for c in df.columns}))).collect()]
-    assert decode_framed(framed[0], USER_SCHEMA) == ({"name": "lisi", "age": 22, "city": "shanghai", "score": 200}, None)
-    assert decode_framed(framed[1], USER_SCHEMA)[0] == {"name": "wangwu", "age": None, "city": None, "score": None}
+    assert decode_framed(framed[0], USER_SCHEMA) == ({"name": "Bo", "age": 70, "city": "Ulm", "score": -5}, None)
+    assert decode_framed(framed[1], USER_SCHEMA)[0] == {"name": "Cy", "age": None, "city": None, "score": None}
     assert decode_framed(framed[0][:-1], USER_SCHEMA)[1] == "truncated_body"
     assert decode_framed(framed[0] + b"\x00", USER_SCHEMA)[1] == "overlong_body"
     assert decode_framed(b"\x01" + framed[0][1:], USER_SCHEMA)[1] == "bad_magic"
@@ -122,6 +123,8 @@ def test_framed_decode_round_trip_and_faults(spark):
         ('{"id":"x"}', True),
         ('  {"id":"x"}\n', True),
         ('{"id":"x"} trailing', False),
+        ('{"id":"x"}] {"id":"y"}', False),
+        ('{"id":"x","a":[{"b":1}]}', True),
         ('{"a":1}{"b":2}', False),
         ('{"a":1},{"b":2}', False),
         ('[{"a":1}]', False),
@@ -149,6 +152,11 @@ def test_json_field_types(spark):
 def test_object_text(spark):
     from logwright.functions.text import object_text
 
-    df = spark.createDataFrame([(1, "zhangsan"), (2, None)], "id int, name string")
+    df = spark.createDataFrame([(1, "Dee"), (2, None)], "id int, name string")
     got = [r[0] for r in df.select(object_text("Student", [("id", F.col("id"), False), ("name", F.col("name"), True)])).collect()]
-    assert got == ["Student{id=1, name='zhangsan'}", "Student{id=2, name='null'}"]
+    assert got == ["Student{id=1, name='Dee'}", "Student{id=2, name='null'}"]
+
+
+def test_a_final_line_break_is_no_part_of_an_integer(spark):
+    df = spark.createDataFrame([("12",), ("12\n",), ("-3",), (" 3",)], "t string")
+    assert [r[0] for r in df.select(strict_integer(F.col("t"))).collect()] == [12, None, -3, None]

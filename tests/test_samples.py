@@ -1,6 +1,5 @@
 """Sample inputs of the jobs and edge cases, on rows built here."""
 
-import datetime as dt
 import json
 
 import pytest
@@ -9,28 +8,27 @@ from pyspark.sql import functions as F
 from helpers import T0, envelope
 from logwright.plans import devices, messages, plays, purchases, words
 
-# Sample purchases; ids, names and addresses are made up for the test.
-SAMPLE_PURCHASES = [("FKJ10001V1", 15.8), ("FKJ10001V2", 55), ("FKJ10001V3", 1015), ("FKJ10001V4", 75.2),
-                    ("FKJ10001V5", 10), ("FKJ10001V1", 2225), ("FKJ10001V1", 1115), ("FKJ10001V2", 335.8)]
+# Purchases made up for the test: two stores share member 77, one member buys three times.
+SAMPLE_PURCHASES = [("AAAAA77", 0.5), ("BBBBB77", 20), ("AAAAA8", 3.25), ("CCCCC9", 100), ("AAAAA8", 6.75), ("AAAAA8", 1000000)]
 
 
 def purchase_log(spark, extra=()):
-    vals = [json.dumps({"id": i, "name": "n", "goods": "拖鞋", "amount": a, "address": "a", "cashier": "c",
-                        "type": "t", "createtime": "2022-02-23 17:22:17"}) for i, a in SAMPLE_PURCHASES]
+    vals = [json.dumps({"id": i, "name": "n", "goods": "Tee", "amount": a, "address": "a", "cashier": "c",
+                        "type": "t", "createtime": "2024-05-06 07:08:09"}) for i, a in SAMPLE_PURCHASES]
     return envelope(spark, vals + list(extra))
 
 
 def test_purchase_running_totals(spark):
     log = purchase_log(spark)
     got = {r.offset: (r.masked_id, r.running_total, r.points) for r in purchases.rewards_changelog(log).collect()}
-    expected = [("****001V1****", 15.8), ("****001V2****", 55.0), ("****001V3****", 1015.0), ("****001V4****", 75.2),
-                ("****001V5****", 10.0), ("****001V1****", 2240.8), ("****001V1****", 3355.8), ("****001V2****", 390.8)]
+    expected = [("****77****", 0.5), ("****77****", 20.5), ("****8****", 3.25), ("****9****", 100.0),
+                ("****8****", 10.0), ("****8****", 1000010.0)]
     for off, (mid, total) in enumerate(expected):
         assert got[off][0] == mid
         assert got[off][1] == pytest.approx(total)
         assert got[off][2] == pytest.approx(total / 10)
     lines = {r.offset: r.line for r in purchases.receipt_lines(log).collect()}
-    assert lines[1] == "****001V2**** 拖鞋 55.0 2022-02-23 17:22:17"
+    assert lines[1] == "****77**** Tee 20.0 2024-05-06 07:08:09"
 
 
 def test_purchase_validation_reasons(spark):
@@ -40,11 +38,11 @@ def test_purchase_validation_reasons(spark):
            ' {"id": "ABCDE1", "amount": "12.50"} ']
     log = purchase_log(spark, bad)
     q = {r.offset: r.reason for r in purchases.quarantine(log).collect()}
-    assert q == {8: "null_value", 9: "malformed_json", 10: "bad_id", 11: "bad_id", 12: "bad_amount",
-                 13: "bad_amount", 14: "malformed_json"}
+    assert q == {6: "null_value", 7: "malformed_json", 8: "bad_id", 9: "bad_id", 10: "bad_amount",
+                 11: "bad_amount", 12: "malformed_json"}
     totals = {r.masked_id: (r.total, r.purchases) for r in purchases.rewards(log).collect()}
     assert totals["****1****"] == (12.5, 1)
-    assert totals["****001V1****"][0] == pytest.approx(3355.8)
+    assert totals["****8****"] == (1000010.0, 3)
 
 
 def test_word_count_edge_cases(spark):
@@ -78,24 +76,24 @@ def test_valid_table_filter_after_latest(spark):
     assert last == {"a": None, "b": None, "c": "1,2,3"}
 
 
-def test_play_event_sample_minute_counts(spark):
-    secs = [0, 15, 17, 29, 30, 40, 59, 60]
-    vals = [f"1,click,{(dt.datetime(2021, 12, 15, 15, 0) + dt.timedelta(seconds=s)):%Y-%m-%d %H:%M:%S}" for s in secs]
-    log = envelope(spark, vals)
-    updates = [(r.window_start.minute, r["count"]) for r in plays.minute_count_updates(log).orderBy("offset").collect()]
-    assert updates == [(0, i) for i in range(1, 8)] + [(1, 1)]
+def test_minute_counts_split_at_the_minute(spark):
+    # one event at each side of a minute's beginning and end
+    times = ["08:59:59", "09:00:00", "09:00:59", "09:01:00"]
+    log = envelope(spark, [f"7,skip,2024-05-06 {t}" for t in times])
+    updates = [(r.window_start.strftime("%H:%M"), r["count"]) for r in plays.minute_count_updates(log).orderBy("offset").collect()]
+    assert updates == [("08:59", 1), ("09:00", 1), ("09:00", 2), ("09:01", 1)]
     reduced = plays.reduce_events_constant_key(log).first()
-    assert (reduced.event_key, reduced.type, reduced.updates) == ("0-null", "click-", 8)
-    assert {r.type for r in plays.reduce_events(log).collect()} == {"click"}
+    assert (reduced.event_key, reduced.type, reduced.updates) == ("0-null", "skip-", 4)
+    assert {r.type for r in plays.reduce_events(log).collect()} == {"skip"}
 
 
-def test_hopping_sample_by_record_time(spark):
-    secs = [0, 15, 17, 29, 30, 40, 59, 60]
-    base = int((dt.datetime(2021, 12, 15, 15, 0, tzinfo=dt.timezone.utc) - T0).total_seconds())
-    log = envelope(spark, ["1,click,x"] * 8, seconds=[base + s for s in secs])
-    counts = {r.window_start.strftime("%H:%M:%S"): r["count"] for r in plays.hopping_counts(log).collect()}
-    assert counts == {"14:59:30": 4, "15:00:00": 7, "15:00:30": 4, "15:01:00": 1}
-    assert plays.hopping_count_updates(log).count() == 16
+def test_each_record_is_in_two_hopping_windows(spark):
+    base = 99_990  # a multiple of 30 s after T0
+    log = envelope(spark, ["7,skip,x"] * 4, seconds=[base, base + 29, base + 30, base + 61])
+    origin = int(T0.timestamp()) + base
+    counts = {int(r.window_start.timestamp()) - origin: r["count"] for r in plays.hopping_counts(log).collect()}
+    assert counts == {-30: 2, 0: 3, 30: 2, 60: 1}
+    assert plays.hopping_count_updates(log).count() == 8
 
 
 def test_hopping_lateness_is_per_window(spark):
@@ -107,19 +105,17 @@ def test_hopping_lateness_is_per_window(spark):
     assert got == {30: 2, 60: 1}
 
 
-def test_grace_sample_gives_nine(spark):
-    times = ["11:11:00", "11:11:08", "11:11:25", "11:11:50", "11:11:59", "11:12:00", "11:11:02", "11:11:03",
-             "11:12:28", "11:11:04", "11:12:29", "11:11:05", "11:12:30", "11:11:06"]
-    log = envelope(spark, [f"K-001,insert,2021-12-11 {t}" for t in times])
-    final = messages.window_counts(log, closed=True).collect()
-    assert [(r.window_start.strftime("%H:%M"), r["count"]) for r in final] == [("11:11", 9)]
-    still_open = messages.window_counts(log, closed=False).collect()
-    assert [(r.window_start.strftime("%H:%M"), r["count"]) for r in still_open] == [("11:12", 4)]
-    late = messages.late_records(log).collect()
-    assert [(r.offset, r.lateness_seconds) for r in late] == [(13, 30)]
+def test_grace_ends_thirty_seconds_after_the_window(spark):
+    # the window 10:00 to 10:01 takes records until the clock reaches 10:01:30
+    times = ["10:00:20", "10:01:29", "10:00:21", "10:01:30", "10:00:22"]
+    log = envelope(spark, [f"m,update,2024-05-06 {t}" for t in times])
+    by_minute = lambda df: [(r.window_start.strftime("%H:%M"), r["count"]) for r in df.collect()]
+    assert by_minute(messages.window_counts(log, closed=True)) == [("10:00", 2)]
+    assert by_minute(messages.window_counts(log, closed=False)) == [("10:01", 2)]
+    assert [(r.offset, r.lateness_seconds) for r in messages.late_records(log).collect()] == [(4, 30)]
 
 
 def test_keys_share_the_clock(spark):
-    log = envelope(spark, ["a,x,2021-12-11 00:01:00", "b,x,2021-12-11 00:00:59"], partitions=[0, 0])
+    log = envelope(spark, ["a,x,2024-05-06 00:01:00", "b,x,2024-05-06 00:00:59"], partitions=[0, 0])
     got = {r.id for r in messages.judged(log, grace=0).where("counted").collect()}
     assert got == {"a"}

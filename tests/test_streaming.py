@@ -4,8 +4,10 @@ import json
 import tempfile
 from collections import Counter
 
+import pytest
+
 from helpers import envelope
-from logwright.plans import devices, purchases, words
+from logwright.plans import devices, messages, purchases, words
 from logwright.streaming import jobs
 from logwright.streaming.versioned import BatchLog, VersionedTable
 from pyspark.sql import types as T
@@ -69,3 +71,40 @@ def test_versioned_table_reads_newest_complete_version(spark):
     t.write(spark.createDataFrame([(2,)], schema), 5)
     assert [r.n for r in t.read().collect()] == [2]
     assert [r.n for r in t.read(before=5).collect()] == [1]
+
+
+def test_files_out_of_offset_order_lose_nothing(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    log = envelope(spark, ["a", "b", "a", "c"])
+    for i, part in enumerate(("offset >= 2", "offset < 3")):  # offset 2 arrives twice
+        deliver(log.where(part), root, i)
+        jobs.word_count_stream(spark, f"{root}/topic/*", f"{root}/result", f"{root}/ck")
+    assert rows(jobs.word_count_result(spark, f"{root}/result")) == rows(words.word_count(log))
+
+
+def window_run(spark, root, partitions):
+    jobs.windowed_counts_stream(
+        spark, jobs.FINAL_MESSAGE_COUNTS, f"{root}/topic/*", f"{root}/state", f"{root}/ck", f"{root}/final", partitions
+    )
+
+
+def test_a_partition_that_starts_late_holds_windows_open(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    times = ["10:00:10", "10:05:00", "10:00:20", "10:05:00"]
+    log = envelope(spark, [f"m,update,2024-05-06 {t}" for t in times], partitions=[0, 0, 1, 1], offsets=[0, 1, 0, 1])
+    for partition in (0, 1):
+        deliver(log.where(f"partition = {partition}"), root, partition)
+        window_run(spark, root, [0, 1])
+    final = jobs.final_counts_result(spark, jobs.FINAL_MESSAGE_COUNTS, f"{root}/final")
+    assert [r["count"] for r in final.collect()] == [2]
+    assert rows(final) == rows(messages.window_counts(log, closed=True))
+
+
+def test_window_counts_refuse_records_out_of_order(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    log = envelope(spark, ["m,update,2024-05-06 10:00:10"] * 3)
+    deliver(log.where("offset > 0"), root, 0)
+    window_run(spark, root, [0])
+    deliver(log.where("offset = 0"), root, 1)
+    with pytest.raises(Exception, match="out of order"):
+        window_run(spark, root, [0])
