@@ -18,7 +18,7 @@ NOT_SPACE = ~np.isin(np.arange(256), list(SPACES))
 LETTER_OR_DIGIT = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
