@@ -42,8 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    encoded = bpe.encode_and_decode(docs, tokenizer("byte_bpe_multi_50k.tiktoken"))
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("round_trip"))
 

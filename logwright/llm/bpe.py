@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.llm.held import held
 from logwright.llm.words import slices
 
 #: How this family of vocabularies splits text before merging.
@@ -57,7 +57,7 @@ def boundaries(split, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) ->
 class Encoder(dict):
     """Token ids by pre-token, worked out when first asked for."""
 
-    MOST_KEPT = 1 << 20
+    MOST_KEPT = 1 << 17
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -124,36 +124,19 @@ class Encoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, pieces)))
 
 
-@lru_cache(maxsize=2)
-def _encoder(shared) -> Encoder:
-    """One encoder per worker process, kept between its tasks."""
-    return Encoder(shared.value)
-
-
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``ids``, the token ids of ``text``, replacing a column of that name.
-
-    Null and empty texts have no ids.  Strings that look like special tokens are text.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, ranks_path))
-
+def _encoding(shared):
     def scan(batches):
-        encoder = _encoder(shared)
+        encoder = held(Encoder, shared)
         for batch in slices(batches):
             ids = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
             at = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = np.fromiter(chain.from_iterable(ids), np.int32, int(at[-1]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(at, flat)], names=[*batch.schema.names, "ids"])
 
-    docs = docs.drop("ids")
-    return docs.mapInArrow(scan, docs.withColumn("ids", F.lit(None).cast("array<int>")).schema)
+    return scan
 
 
-def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the token ids in ``ids`` stand for; null ids give none."""
-    spark = encoded.sparkSession
-    shared = spark.sparkContext.broadcast({i: t for t, i in read_ranks(spark, ranks_path).items()})
-
+def _decoding(shared):
     def scan(batches):
         token = shared.value.__getitem__
         for batch in batches:
@@ -162,5 +145,34 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
                 data = [b"".join(map(token, ids or ())) for ids in rows.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(data, pa.binary())], names=[*rows.schema.names, "decoded"])
 
-    encoded = encoded.drop("decoded")
+    return scan
+
+
+def _tokens(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {i: t for t, i in ranks.items()}
+
+
+def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``ids``, the token ids of ``text``, replacing a column of that name.
+
+    Null and empty texts have no ids.  Strings that look like special tokens are text.
+    """
+    spark, docs = docs.sparkSession, docs.drop("ids")
+    scan = _encoding(spark.sparkContext.broadcast(read_ranks(spark, ranks_path)))
+    return docs.mapInArrow(scan, docs.withColumn("ids", F.lit(None).cast("array<int>")).schema)
+
+
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``decoded``, the bytes that the token ids in ``ids`` stand for; null ids give none."""
+    spark, encoded = encoded.sparkSession, encoded.drop("decoded")
+    scan = _decoding(spark.sparkContext.broadcast(_tokens(read_ranks(spark, ranks_path))))
     return encoded.mapInArrow(scan, encoded.withColumn("decoded", F.lit(None).cast("binary")).schema)
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode`` and then ``decode`` do, with one worker for both."""
+    spark, docs = docs.sparkSession, docs.drop("ids", "decoded")
+    ranks = read_ranks(spark, ranks_path)
+    to_ids, to_bytes = (f(spark.sparkContext.broadcast(r)) for f, r in ((_encoding, ranks), (_decoding, _tokens(ranks))))
+    found = docs.withColumn("ids", F.lit(None).cast("array<int>")).withColumn("decoded", F.lit(None).cast("binary"))
+    return docs.mapInArrow(lambda batches: to_bytes(to_ids(batches)), found.schema)

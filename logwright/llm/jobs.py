@@ -55,8 +55,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
-    found = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
+    found = bpe.encode_and_decode(docs, tokenizer("byte_bpe_multi_50k.tiktoken"))
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.col("ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -10,13 +10,12 @@ trusted documents in its own language.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwright.llm.held import held
 from logwright.llm.scratch import Scratch
 from logwright.llm.words import slices, text_buffers
 
@@ -99,18 +98,12 @@ def bits_per_byte(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> n
     return -(sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
 
 
-@lru_cache(maxsize=1)
-def _table(shared) -> np.ndarray:
-    """The model as held by a worker process."""
-    return np.asarray(shared.value)
-
-
 def with_perplexity(docs: DataFrame, table: np.ndarray) -> DataFrame:
     """Add ``perplexity`` per byte of ``text``; null where there is no text."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches):
-        table = _table(shared)
+        table = held(np.asarray, shared)
         for batch in slices(batches):
             data, offsets = text_buffers(batch.column("text"))
             value = pa.array(2 ** bits_per_byte(table, data, offsets), mask=np.diff(offsets) == 0)

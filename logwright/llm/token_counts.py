@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from logwright.llm.held import held
 from logwright.llm.words import slices
 
 CHUNK = 1 << 15
@@ -188,12 +189,6 @@ class TokenCounter:
         return [self.total(maps[a:b]) for a, b in zip(first, first[1:])]
 
 
-@lru_cache(maxsize=1)
-def _counter(shared) -> TokenCounter:
-    """One counter per worker process, kept between its tasks."""
-    return TokenCounter(shared.value)
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of ``text``, replacing a column of that name.
 
@@ -205,7 +200,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(definition)
 
     def scan(batches):
-        counter = _counter(shared)
+        counter = held(TokenCounter, shared)
         for batch in slices(batches):
             counts = counter.count([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], names=[*batch.schema.names, "n_tokens"])

@@ -54,6 +54,7 @@ def test_bpe_equals_the_library_and_round_trips(docs, texts):
     encoded = bpe.decode(bpe.encode(docs, path), path)
     assert by_id(encoded, "ids") == {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {i: bytes(d) for i, d in by_id(encoded, "decoded").items()} == {i: (t or "").encode() for i, t in enumerate(texts)}
+    assert sorted(bpe.encode_and_decode(docs, path).collect()) == sorted(encoded.collect())
     encoder = bpe.Encoder(ranks)
     for text in filter(None, texts):
         assert encoder.encode(text, chunk=11, overlap=5) == library.encode_ordinary(text)
