@@ -10,19 +10,20 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwright.llm.held import held
 from logwright.llm.scratch import Scratch
 from logwright.llm.words import LETTER_OR_DIGIT, LOWER, slices
 
 #: Characters of items in one automaton.  Larger item tables are split over several, and
-#: the documents are scanned for one after the other.
-AUTOMATON_CHARS = 4_000_000
+#: the documents are scanned for one after the other.  An automaton takes about 440 bytes
+#: for each character in every worker, as each word is part of many windows.
+AUTOMATON_CHARS = 400_000
 _NORMAL = bytes(int(LOWER[b]) if LETTER_OR_DIGIT[b] else 32 for b in range(256))
 _WORD = re.compile(rb"[^ ]+")
 FOUND = "n_words long, spans array<struct<first:long,last:long,start:long,end:long>>, items array<string>"
@@ -82,15 +83,9 @@ def _positions(text: bytes, ranges: list[tuple[int, int]]) -> list[dict]:
     return out
 
 
-@lru_cache(maxsize=1)
-def _automaton(shared, width: int) -> ahocorasick.Automaton:
-    """One automaton per worker process, kept between its tasks."""
-    return build_automaton(shared.value, width)
-
-
 def _scan(shared, width: int):
     def scan(batches):
-        automaton = _automaton(shared, width)
+        automaton = held(build_automaton, shared, width)
         for batch in slices(batches):
             n_words, spans, items = [], [], []
             for text, before, known in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "items"))):
