@@ -2,10 +2,10 @@
 
 A plain ``Window.partitionBy(key).orderBy(position)`` puts every record of a key in one
 task, so a key holding a third of a log would serialise the job.  Here each key's
-sequence is cut into blocks of ``block`` consecutive positions.  Each block is scanned in
-its own task; the per-block results form a small table (one row per key and block) whose
-prefix is taken per key, and joined back.  The large side is shuffled once, on
-(key, block), and the join back reuses that partitioning.
+sequence is cut into blocks of ``block`` consecutive positions, and each block is scanned
+in its own task.  Block totals come from an ordinary aggregate that combines map-side;
+only keys with an earlier block get a row in the prefix table.  The large side is
+shuffled once, on (key, block), and the join with the prefix keeps that partitioning.
 """
 
 from __future__ import annotations
@@ -14,30 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Positions (offsets) per block.  A block holds at most this many records per topic
-# partition; the prefix table has (records / block) rows per key.
-DEFAULT_BLOCK = 1 << 14
+# partition.  Most keys fit one block, so the prefix table holds little but the hot keys.
+DEFAULT_BLOCK = 1 << 22
 
+_KEY = "__key"
 _BLOCK = "__block"
 _LOCAL = "__local"
 _BEFORE = "__before"
 
-
-def _combine(how: str, a: Column, b: Column) -> Column:
-    if how in ("sum", "count"):
-        return a + b
-    if how == "max":
-        return F.greatest(a, b)
-    raise ValueError(how)
+_AGGREGATES = {"sum": F.sum, "count": F.count, "max": F.max}
 
 
-def _window_agg(how: str, c: Column) -> Column:
-    if how == "sum":
-        return F.sum(c)
-    if how == "count":
-        return F.count(c)
-    if how == "max":
-        return F.max(c)
-    raise ValueError(how)
+def _combine(how: str, a: Column, b: Column) -> Column:
+    """Of two partial results; a null one has no values."""
+    both = F.greatest(a, b) if how == "max" else a + b
+    return F.coalesce(both, a, b)
 
 
 def running_aggregate(
@@ -51,29 +42,23 @@ def running_aggregate(
 ) -> DataFrame:
     """Add ``out``: the ``how`` (sum, count or max) of ``value`` over each key's rows up to
     and including this one, ordered by ``order``.  ``order[0]`` must be an integer position
-    (an offset); ``order`` must be unique within a key.  Null values are skipped.
+    (an offset); ``order`` must be unique within a key.  Null values are skipped, and null
+    keys are one key.
     """
     v = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
-    blocked = df.withColumn(_BLOCK, F.floor(F.col(order[0]) / F.lit(block)).cast("bigint"))
-    in_block = (
-        Window.partitionBy(*keys, _BLOCK)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = blocked.withColumn(_LOCAL, _window_agg(how, v).over(in_block))
-    # The block's own result is the local value at its last row; ``local`` is already
-    # clustered by (key, block), so this aggregate adds no shuffle of the large side.
-    last = F.struct(*[F.col(c) for c in order])
-    per_block = local.groupBy(*keys, _BLOCK).agg(F.max_by(_LOCAL, last).alias("__block_value"))
-    earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_block.select(
-        *keys, _BLOCK, _window_agg("max" if how == "max" else "sum", F.col("__block_value")).over(earlier_blocks).alias(_BEFORE)
+    # A struct is never null and equals another with the same nulls, so plain equality joins it.
+    blocked = df.withColumns(
+        {_KEY: F.struct(*keys), _BLOCK: F.floor(F.col(order[0]) / F.lit(block)).cast("bigint")}
     )
-    renamed = {k: f"__k{i}" for i, k in enumerate(keys)}
-    before = before.withColumnsRenamed(renamed).withColumnRenamed(_BLOCK, "__kb")
-    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()] + [F.col(_BLOCK) == F.col("__kb")]
-    joined = local.join(before, on=cond, how="left")
-    combined = F.when(F.col(_BEFORE).isNull(), F.col(_LOCAL)).otherwise(
-        F.when(F.col(_LOCAL).isNull(), F.col(_BEFORE)).otherwise(_combine(how, F.col(_BEFORE), F.col(_LOCAL)))
+    up_to_here = Window.partitionBy(_KEY, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocked.withColumn(_LOCAL, _AGGREGATES[how](v).over(up_to_here))
+    earlier_blocks = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy(_KEY, _BLOCK).agg(_AGGREGATES[how](v).alias("__total"))
+    over_totals = F.max("__total") if how == "max" else F.sum("__total")
+    before = totals.select(
+        F.col(_KEY).alias("__its_key"), F.col(_BLOCK).alias("__its_block"), over_totals.over(earlier_blocks).alias(_BEFORE)
+    ).where(F.col(_BEFORE).isNotNull())
+    same = (F.col(_KEY) == F.col("__its_key")) & (F.col(_BLOCK) == F.col("__its_block"))
+    return local.join(before, same, "left").select(
+        *[F.col(c) for c in df.columns], _combine(how, F.col(_BEFORE), F.col(_LOCAL)).alias(out)
     )
-    return joined.select(*[F.col(c) for c in df.columns], combined.alias(out))

@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.times import epoch_floor
-from logwright.operators.running import DEFAULT_BLOCK, running_aggregate
+from logwright.operators.running import running_aggregate
+
+# Offsets per block of a clock.  A log has few clocks, each with many records, so blocks
+# are smaller than for totals per key.
+CLOCK_BLOCK = 1 << 18
 
 
 def with_stream_time(
@@ -20,7 +24,7 @@ def with_stream_time(
     time_col: str,
     out: str = "stream_time",
     clock: list[str] | None = None,
-    block: int = DEFAULT_BLOCK,
+    block: int = CLOCK_BLOCK,
 ) -> DataFrame:
     """Add each record's stream time: the running max of ``time_col`` per clock in offset order.
 

@@ -146,13 +146,14 @@ def test_user_profiles_follow_latest_record(spark, odd):
 def test_reduce_changelog_avro_values(spark, small):
     schema = schema_text(spark, small, 4)
     rows = plays.reduce_play_events_changelog(spark, small).collect()
-    first = {}
+    lines = {(r.partition, r.offset): java_split(None if r.value is None else r.value.decode()) for r in distinct_rows(spark, small, "play_log")}
+    seen = set()
     for r in sorted(rows, key=lambda r: (r.offset, r.partition)):
         value, reason = decode_framed(bytes(r.avro_value), schema)
         assert reason is None and value == {"id": r.id, "type": r.type, "createtime": r.createtime}
-        expect_dash = r.event_key in first
-        first.setdefault(r.event_key, r)
-        assert r.type.endswith("-") == expect_dash or r.type.endswith("-")
+        assert r.type == lines[r.partition, r.offset][1] + "-" * (r.event_key in seen)
+        seen.add(r.event_key)
+    assert 0 < len(seen) < len(rows)
 
 
 def test_status_fold_matches_sequential_python(spark, odd):

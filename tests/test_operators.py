@@ -62,6 +62,13 @@ def test_running_count_property(spark, items):
     assert {r.offset: r.n for r in got} == expected
 
 
+def test_running_aggregate_takes_null_keys_as_one_key(spark):
+    rows = [(k, p, o, 1) for o in range(20) for p, k in enumerate([None, "a"])]
+    df = spark.createDataFrame(rows, "key string, partition int, offset bigint, v int")
+    got = running_aggregate(df, ["key"], ["offset", "partition"], "v", "r", block=6).collect()
+    assert {(r.key, r.offset): r.r for r in got} == {(k, o): o + 1 for k, _, o, _ in rows}
+
+
 def test_stream_time_is_running_max_per_partition(spark):
     rnd = random.Random(3)
     rows = [(p, o, rnd.randint(0, 10_000)) for p in range(3) for o in range(200)]
