@@ -21,9 +21,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten documents or more hold, and documents of which nothing is left."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    kept = kept.where("n_dropped = 0 OR text <> ''")
+    """Drop lines that ten documents or more hold, and documents of which nothing is left.
+
+    The first holder keeps such a line, so that one of many copies stays whole.
+    """
+    kept = line_dedup.drop_repeated_lines(docs, keep_first=True)
+    kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -100,13 +100,16 @@ class LineRuns:
         return self.scratch.keep(self.known().distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, keep_first: bool = False
+) -> DataFrame:
     """Replace ``text`` by its lines whose key fewer than ``min_docs`` documents hold.
 
     Keys shorter than ``min_chars`` code points are never dropped.  Adds ``n_lines``, the
     lines before, and ``n_dropped``; columns of these names are replaced.  A null or empty
     text is one empty line.  A document of which every line is dropped has an empty text.
-    Rows with the same doc_id count as one document.
+    Rows with the same doc_id count as one document.  With ``keep_first``, the document
+    with the least doc_id of those that hold a line keeps it, so no line is lost altogether.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_dropped")
@@ -115,7 +118,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     for number in range(batches):
         runs.add(lines.where(F.col("batch") == number))
     text_hash = F.xxhash64("text")
-    lines = lines.select("doc_id", "of", "at", *_HASH).join(runs.all_repeated(), _HASH)
+    repeated = runs.all_repeated()
+    if keep_first:
+        firsts = lines.groupBy(*_HASH).agg(F.min("doc_id").alias("first"))
+        repeated = runs.scratch.keep(firsts.join(repeated, _HASH, "left_semi"))
+    lines = lines.join(repeated, _HASH)
+    if keep_first:
+        lines = lines.where(~F.col("doc_id").eqNullSafe(F.col("first")))
     drops = lines.groupBy("doc_id", "of").agg(F.sort_array(F.collect_set("at")).alias("drops"))
     drops = drops.select(F.col("doc_id").alias("its_id"), F.col("of").alias("its_text"), "drops")
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (text_hash == F.col("its_text"))
