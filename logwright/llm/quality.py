@@ -1,23 +1,30 @@
 """Keep documents that read like trusted text, by an interpolated modified Kneser-Ney model.
 
-The model predicts each character from the three before it.  Characters are mapped to
-``SYMBOLS`` classes, so there are at most SYMBOLS ** ORDER n-grams however large the
-corpus is.  Their counts over all trusted text are summed in tasks first and then by
-n-gram; the table of log probabilities, about 21 MB, is joined to the documents' n-grams
-inside the scan of the texts.  A document's perplexity is then held against quantiles of
-trusted documents in its own language.
+The model predicts each word from the one before it, falling back on how often the word
+follows different words and then on its spelling.  Counts of all trusted word pairs are
+summed in tasks first and then by pair, and the resulting table, which grows with the
+text, is joined to the documents' words and pairs.  Only the spelling has a table of fixed
+size: it predicts a character from the three before it in its word, with characters mapped
+to ``SYMBOLS`` classes.
+
+A word's probability is a product with one factor for each of its n-grams, and an n-gram
+that trusted text lacks has the factor 1.  So each n-gram is looked up by itself, and a
+document's score is a sum.  An n-gram that only one document holds does not count for that
+document, or trusted documents would seem more ordinary than others like them.  A
+document's perplexity is then held against quantiles of trusted documents in its own
+language.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.held import held
 from logwright.llm.scratch import Scratch
-from logwright.llm.words import slices, text_buffers
+from logwright.llm.words import LETTER_OR_DIGIT, hashes, mix, slices, spans, text_buffers
 
 ORDER = 4
 SYMBOLS = 48
@@ -35,6 +42,8 @@ def _symbol(byte: int) -> int:
     return {" ": _SPACE, "\n": _NEWLINE, ".": _STOP, ",": _COMMA}.get(char, _MARK if char in "'\"-:;!?()" else _RARE)
 
 
+#: Stands before the first and after the last word of a text.
+_EDGE = np.uint64(0x5DEECE66D)
 _CLASS = np.array([_symbol(b) for b in range(256)], dtype=np.uint8)
 
 
@@ -49,11 +58,23 @@ def ngram_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return codes
 
 
+def _spelling_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams of all bytes and of the beginning of each word, and each text's first word.
+
+    N-grams start anew at each word, so that its spelling has one probability.  That a word
+    begins, and not another mark or space, is predicted as a symbol of its own.
+    """
+    starts, _, first = spans(data, offsets, LETTER_OR_DIGIT)
+    codes = ngram_codes(data, np.union1d(offsets, starts))
+    before = np.where(np.isin(starts, offsets), _START, codes[np.maximum(starts - 1, 0)])
+    return codes, before % SYMBOLS ** (ORDER - 1) * SYMBOLS + _START, first
+
+
 def _count(batches):
     total = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
     for batch in slices(batches):
-        codes = ngram_codes(*text_buffers(batch.column("text")))
-        total += np.bincount(codes, minlength=len(total))
+        codes, begins, _ = _spelling_codes(*text_buffers(batch.column("text")))
+        total += np.bincount(codes, minlength=len(total)) + np.bincount(begins, minlength=len(total))
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["ngram", "n"])
 
@@ -85,32 +106,140 @@ def kneser_ney(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.log2(p).reshape(-1)
 
 
-def fit(trusted: DataFrame) -> np.ndarray:
-    """The model of all texts of ``trusted``."""
+def fit_spelling(trusted: DataFrame) -> np.ndarray:
+    """Log2 probabilities of characters in all texts of ``trusted``."""
     counts = trusted.select("text").mapInArrow(_count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     counts = counts.toPandas()  # at most SYMBOLS ** ORDER rows
     return kneser_ney(counts["ngram"].to_numpy(), counts["n"].to_numpy())
 
 
-def bits_per_byte(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mean negative log2 probability of each text; 0 for an empty one."""
-    sums = np.append(0.0, np.cumsum(table[ngram_codes(data, offsets)], dtype=np.float64))
-    return -(sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sum of all values before each place."""
+    return np.append(0.0, np.cumsum(values, dtype=np.float64))
+
+
+def _ring(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words of each text that has any, after one edge: owner, word, the word before, start and end.
+
+    The last word stands before the edge, so every word occurs as often before as after another.
+    """
+    starts, ends, first = spans(data, offsets, LETTER_OR_DIGIT)
+    full = np.flatnonzero(np.diff(first))
+    at = first[full]
+    word = np.insert(hashes(data, starts, ends), at, _EDGE)
+    starts, ends = np.insert(starts, at, 0), np.insert(ends, at, 0)
+    sizes = np.diff(first)[full] + 1
+    edges = np.cumsum(sizes) - sizes
+    before = np.roll(word, 1)
+    before[edges] = word[edges + sizes - 1]
+    return np.repeat(full, sizes), word, before, starts, ends
+
 
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + word)
 
-def with_perplexity(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Add ``perplexity`` per byte of ``text``; null where there is no text."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+def _count_pairs(shared):
+    """Word pairs of texts, with their number, least and greatest doc_id, and the second word's spelling."""
 
     def scan(batches):
         table = held(np.asarray, shared)
         for batch in slices(batches):
             data, offsets = text_buffers(batch.column("text"))
-            value = pa.array(2 ** bits_per_byte(table, data, offsets), mask=np.diff(offsets) == 0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, value], names=[*batch.schema.names, "perplexity"])
+            owner, word, before, starts, ends = _ring(data, offsets)
+            sums = _sums(table[_spelling_codes(data, offsets)[0]])
+            spelling = sums[ends] - sums[starts]
+            pair = _pair(before, word)
+            order = np.argsort(pair, kind="stable")
+            new = np.flatnonzero(np.append(True, np.diff(pair[order]) != 0)[: len(order)])
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner][order]
+            one = order[new]
+            low, high = (f.reduceat(ids, new) if len(new) else ids for f in (np.minimum, np.maximum))
+            columns = [pair[one].view(np.int64), before[one].view(np.int64), word[one].view(np.int64), np.diff(np.append(new, len(order))), low, high, spelling[one]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["ngram", "before", "word", "n", "low", "high", "spelling"])
+
+    return scan
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes off each count ``n``."""
+    of = counts.agg(*(F.count(F.when(F.col("n") == k, 1)) for k in range(1, 5))).first()
+    of = [max(1, n) for n in of]
+    scale = of[0] / (of[0] + 2 * of[1])
+    off = [min(k, max(0.1, k - (k + 1) * scale * of[k] / of[k - 1])) for k in (1, 2, 3)]
+    return F.when(F.col("n") == 1, F.lit(float(off[0]))).when(F.col("n") == 2, F.lit(float(off[1]))).otherwise(F.lit(float(off[2])))
+
+
+def fit_words(trusted: DataFrame, spelling: np.ndarray, scratch: Scratch) -> tuple[DataFrame, float]:
+    """Log2 factor of each word and word pair, and of falling back from words to spelling.
+
+    The table has ``ngram``, ``factor`` and ``only``, the doc_id of a single holder.
+    """
+    shared = trusted.sparkSession.sparkContext.broadcast(spelling)
+    kind = "ngram long, before long, word long, n long, low long, high long, spelling double"
+    pairs = trusted.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_count_pairs(shared), kind)
+    ends = [F.min("low").alias("low"), F.max("high").alias("high")]
+    pairs = scratch.keep(pairs.groupBy("ngram", "before", "word").agg(F.sum("n").alias("n"), *ends, F.max("spelling").alias("spelling")))
+    words = scratch.keep(pairs.groupBy("word").agg(F.count("*").alias("n"), *ends, F.max("spelling").alias("spelling")))
+    off, pairs_off = _discount(words), _discount(pairs)
+    total, left = words.agg(F.sum("n"), F.sum(off)).first()
+    if not total:
+        return words.selectExpr("word AS ngram", "spelling AS factor", "low AS only"), 0.0
+    above = (F.col("n") - off) / left
+    after = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("uses"), F.sum(pairs_off).alias("left"))
+    spelled = F.pow(F.lit(2.0), F.greatest("spelling", F.lit(-900.0)))
+    # That a text ends somewhere is no cost, or short texts would seem odd.
+    known = F.when(F.col("word") == int(_EDGE), 0.0).otherwise(F.log2(1 + above / spelled))
+    words = scratch.keep(words.join(after, "word").select(
+        "word", "low", "high", "left", ((above + spelled) * (left / total)).alias("p"),
+        (known + F.log2(F.col("left") / F.col("uses"))).alias("factor"),
+    ))
+    pairs = pairs.join(words.select(F.col("word").alias("before"), "left"), "before").join(words.select("word", "p"), "word")
+    pairs = pairs.withColumn("factor", F.log2(1 + (F.col("n") - pairs_off) / (F.col("left") * F.col("p"))))
+    only = F.when(F.col("low") == F.col("high"), F.col("low")).alias("only")
+    table = words.select(F.col("word").alias("ngram"), "factor", only).unionByName(pairs.select("ngram", "factor", only))
+    return scratch.keep(table), float(np.log2(left / total))
+
+
+def _ngrams(batches):
+    """Distinct words and word pairs of each text with their number."""
+    for batch in slices(batches):
+        owner, word, before, _, _ = _ring(*text_buffers(batch.column("text")))
+        owner, ngram = np.tile(owner, 2), np.concatenate([word, _pair(before, word)])
+        order = np.lexsort((ngram, owner))
+        owner, ngram = owner[order], ngram[order]
+        new = np.flatnonzero(np.append(True, (np.diff(ngram) != 0) | (np.diff(owner) != 0))[: len(order)])
+        n = np.diff(np.append(new, len(order))).astype(np.int32)
+        columns = [batch.column("doc_id").take(pa.array(owner[new])), pa.array(ngram[new].view(np.int64)), pa.array(n)]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ngram", "n"])
+
+
+def _spelled(shared, fall_back: float):
+    """Log2 probability of each text as if no word were known, and its size."""
+
+    def scan(batches):
+        table = held(np.asarray, shared)
+        for batch in slices(batches):
+            data, offsets = text_buffers(batch.column("text"))
+            codes, begins, first = _spelling_codes(data, offsets)
+            bits = np.diff(_sums(table[codes])[offsets]) + np.diff(_sums(table[begins] + fall_back)[first])
+            columns = [batch.column("doc_id"), pa.array(bits), pa.array(np.diff(offsets))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "bits", "size"])
+
+    return scan
+
 
-    docs = docs.drop("perplexity")
-    return docs.mapInArrow(scan, docs.withColumn("perplexity", F.lit(None).cast("double")).schema)
+def perplexities(docs: DataFrame, trusted: DataFrame, scratch: Scratch) -> DataFrame:
+    """``doc_id`` and ``perplexity`` per byte of each document that has text."""
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text <> ''")
+    spelling = fit_spelling(trusted)
+    table, fall_back = fit_words(trusted, spelling, scratch)
+    shared = docs.sparkSession.sparkContext.broadcast(spelling)
+    spelled = docs.mapInArrow(_spelled(shared, fall_back), "doc_id long, bits double, size long")
+    found = docs.mapInArrow(_ngrams, "doc_id long, ngram long, n int").join(table, "ngram")
+    found = found.where("only IS NULL OR only <> doc_id").groupBy("doc_id").agg(F.sum(F.col("n") * F.col("factor")).alias("bits"))
+    scores = spelled.unionByName(found.withColumn("size", F.lit(0).cast("long"))).groupBy("doc_id")
+    return scratch.keep(scores.agg(F.pow(F.lit(2.0), -F.sum("bits") / F.sum("size")).alias("perplexity")))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
@@ -119,19 +248,19 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFr
     ``trusted`` holds the ``doc_id`` of documents known to be good.  All of their text
     trains the model, and the ``quantile`` of their perplexities in a language is its
     limit.  A language without trusted documents, or null, has the limit of all together.
-    Documents without text, and all if nothing is trusted, are kept.
+    Documents without text or doc_id, and all if nothing is trusted, are kept.  A doc_id
+    stands for one document.
     """
     docs = docs.drop("perplexity", "limit", "keep")
     scratch = Scratch(docs.sparkSession, "quality")
     trusted = trusted.select("doc_id").distinct()
-    table = fit(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
-    scores = with_perplexity(docs.select("doc_id", "lang", "text"), table).select("doc_id", "lang", "perplexity")
-    scores = scratch.keep(scores.join(trusted, "doc_id", "left_semi"))
+    scores = perplexities(docs, docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"), scratch)
+    known = scratch.keep(docs.select("doc_id", "lang").join(trusted, "doc_id", "left_semi").join(scores, "doc_id"))
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
-    overall = scores.agg(limit).first()[0]
+    overall = known.agg(limit).first()[0]
     # A written table has a known size, by which the planner decides to broadcast it.
-    limits = scratch.keep(scores.where("lang IS NOT NULL").groupBy("lang").agg(limit))
-    judged = with_perplexity(docs, table).join(limits, "lang", "left")
+    limits = scratch.keep(known.where("lang IS NOT NULL").groupBy("lang").agg(limit))
+    judged = docs.join(scores, "doc_id", "left").join(limits, "lang", "left")
     judged = judged.withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double")))
     keep = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
     return judged.select(*docs.columns, "perplexity", "limit", keep.alias("keep"))

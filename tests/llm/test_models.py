@@ -47,6 +47,16 @@ def test_quality(spark, rng):
     assert quality.judge(docs, trusted.where("doc_id < 0")).where("keep").count() == docs.count()
 
 
+def test_quality_knows_words(spark, rng):
+    # Made-up junk: known words in an order in which trusted text never has them.  The words begin and end alike.
+    trusted = [(i, "en", " ".join(rng.choices(["banking bedding", "boarding bidding"], k=20))) for i in range(300)]
+    junk = [(1000 + i, "en", " ".join(rng.choices(["banking", "boarding"], k=40))) for i in range(40)]
+    docs = spark.createDataFrame([*trusted, *junk], "doc_id long, lang string, text string")
+    keep = {r.doc_id: r.keep for r in quality.judge(docs, docs.where("doc_id < 200").select("doc_id")).collect()}
+    assert sum(keep[i] for i in range(200, 300)) >= 90
+    assert not any(keep[r[0]] for r in junk)
+
+
 def test_licenses(spark, rng):
     plain = [(i, "\n".join(prose(rng, 12) for _ in range(4))) for i in range(100)]
     notices = {
