@@ -67,3 +67,22 @@ def test_licenses(spark, rng):
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, licenses.fit(docs)).collect()}
     assert {i: [(x.family, x.line) for x in found[i]] for i in notices} == {i: [(f, 1)] for i, (f, _) in notices.items()}
     assert not any(found[i] for i, _ in plain) and found[300] == []
+
+
+def test_licenses_within_long_lines(spark, rng):
+    mit = (
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+    )
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    notices = [("mit", mit), ("gpl", gpl), ("mit", "Released under the MIT License."), ("apache", "Licensed under the Apache License, Version 2.0.")]
+    rows = [(i, prose(rng, 90)) for i in range(100)]
+    rows += [(200 + i, text) for i, (_, text) in enumerate(notices)]
+    rows += [(300 + i, f"{prose(rng, 150)} {text} {prose(rng, 70)}") for i, (_, text) in enumerate(notices)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: {x.family for x in r.licenses} - {"unknown"} for r in licenses.find_licenses(docs, licenses.fit(docs)).collect()}
+    assert {i: f for i, f in found.items() if f} == {k + i: {family} for k in (200, 300) for i, (family, _) in enumerate(notices)}
