@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.llm import bpe, decontaminate, licenses, line_dedup, ngram_join, quality, token_counts, toxicity
+from logwright.llm import alignment, bpe, decontaminate, language, licenses, line_dedup, ngram_join, quality, token_counts, toxicity
 
 #: Texts of more tokens do not fit the context they are meant for.
 TOKEN_LIMIT = 2048
@@ -87,3 +87,19 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         _digest(F.col("items")).alias("items_sha256"), decontaminate.is_contaminated().alias("contaminated"),
     )
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual the pairs are."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = alignment.align(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt without the fifth of them that is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(docs.where(~held_out).select("doc_id", "lang", "text"))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
