@@ -64,20 +64,28 @@ class Model:
         return _normed(presence(texts)) @ self.weights
 
 
-def train(rows: np.ndarray, languages: np.ndarray, landmarks: int = LANDMARKS, ridge: float = 1e-3) -> Model:
-    """Kernel ridge regression on presence rows, the first ``landmarks`` of each language being landmarks."""
+def _rows(bits: np.ndarray) -> np.ndarray:
+    """Presence rows from one bit for each place."""
+    return _normed(np.unpackbits(bits, axis=1).astype(np.float32))
+
+
+def train(bits: np.ndarray, languages: np.ndarray, landmarks: int = LANDMARKS, ridge: float = 1e-3) -> Model:
+    """Kernel ridge regression on presence bits, the first ``landmarks`` of each language being landmarks.
+
+    Only the landmarks are held unpacked; the other texts are unpacked in small blocks.
+    """
     names = sorted(set(languages.tolist()))
-    rows = _normed(rows.astype(np.float32))
-    marks = rows[np.concatenate([np.flatnonzero(languages == name)[:landmarks] for name in names])]
+    marks = _rows(bits[np.concatenate([np.flatnonzero(languages == name)[:landmarks] for name in names])])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     used = values > 1e-6 * values.max()
     root = vectors[:, used] / np.sqrt(values[used])
-    near = np.column_stack([rows @ marks.T @ root, np.zeros(len(rows))])[:, :-1]
+    near = np.concatenate([_rows(bits[k : k + _ROWS]) @ marks.T for k in range(0, len(bits), _ROWS)]) @ root
     # Each language weighs the same, however many of its texts are labelled.
     share = np.array([1 / (languages == name).sum() for name in languages])[:, None]
     target = np.where(languages[:, None] == np.array(names), 1.0, -1.0)
     gram = near.T @ (near * share) + ridge * np.eye(near.shape[1])
-    return Model(names, (marks.T @ (root @ np.linalg.solve(gram, near.T @ (target * share)))).astype(np.float32))
+    coefficients = root @ np.linalg.solve(gram, near.T @ (target * share))
+    return Model(names, marks.T @ coefficients.astype(np.float32))
 
 
 def fit(docs: DataFrame, most: int = MOST_LABELLED) -> Model | None:
@@ -103,8 +111,8 @@ def fit(docs: DataFrame, most: int = MOST_LABELLED) -> Model | None:
     found = sample.mapInArrow(scan, "lang string, place int, bits binary").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     if not found.num_rows:
         return None
-    rows = np.unpackbits(np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(found.num_rows, -1), axis=1)
-    return train(rows, np.array(found["lang"].to_pylist(), dtype=object))
+    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(found.num_rows, -1)
+    return train(bits, np.array(found["lang"].to_pylist(), dtype=object))
 
 
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:

@@ -42,7 +42,7 @@ def test_landmarks_that_are_all_texts_give_exact_kernel_regression():
     names = np.array(["xa"] * 12 + ["xb"] * 12, dtype=object)
     rows = language._normed(language.presence(texts))
     kernel = (rows @ rows.T).astype(float)
-    model = language.train(language.presence(texts), names, landmarks=12, ridge=1e-2)
+    model = language.train(np.packbits(language.presence(texts).astype(bool), axis=1), names, landmarks=12, ridge=1e-2)
     coefficients = np.linalg.solve(kernel + 12 * 1e-2 * np.eye(24), np.where(names == "xa", 1.0, -1.0))
     assert np.allclose(model.scores(texts)[:, 0], kernel @ coefficients, atol=1e-3)
 
