@@ -95,8 +95,13 @@ def fit(docs: DataFrame, most: int = MOST_LABELLED) -> Model | None:
     without a language or text are left out.  None if no row is left.
     """
     labelled = docs.where("lang IS NOT NULL AND text <> ''")
+    # By a language's size, the range of hashes that holds about twice as many texts as needed:
+    # only they are put in order.
+    sizes = labelled.groupBy("lang").agg(F.least(F.lit(1.0), 2 * most / F.count("*")).alias("share"))
+    within = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) <= F.col("share") * (1 << 32)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+    chosen = labelled.select("doc_id", "lang").join(sizes, "lang").where(within).drop("share")
+    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
     sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # most rows of each language
 
     def scan(batches):
