@@ -6,11 +6,14 @@ never touches an earlier result.  Bad records go to a quarantine beside the resu
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwright.plans import devices, messages, plays, purchases, students, topics, words
 from logwright.schemas import ENVELOPE_COLUMNS
 from logwright.session import scratch_folder
+from logwright.sources.topics import read_log, write_keyed
 
 
 def _written(df: DataFrame, purpose: str) -> DataFrame:
@@ -45,8 +48,16 @@ def uppercase_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def reduce_play_events(spark: SparkSession, folder: str) -> DataFrame:
     """The reduced events, with failing lines in the quarantine."""
-    _written(plays.play_event_quarantine(spark, folder), "play-quarantine")
-    return _written(plays.reduce_play_events(spark, folder), "reduced-plays")
+    out = scratch_folder(spark, "reduced-plays")
+    checked = plays.checked_events(read_log(spark, folder, plays.LOG))
+    checked = checked.select("partition", "offset", "id", "type", "createtime", "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"))
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where("reason IS NOT NULL").select("partition", "offset", "reason", "raw").write.parquet(f"{out}/quarantine")
+        write_keyed(plays.reduce_checked(checked), f"{out}/result", ["event_key"])
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{out}/result")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

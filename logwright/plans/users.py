@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwright.functions.avro import avro_body, frame, frame_schema_id, framed_decoder
-from logwright.operators.once import with_computed_once
+from logwright.functions.avro import avro_body, decode_framed, frame
 from logwright.operators.tables import latest_per_key
 from logwright.plans.registry import registry, schema_text
 from logwright.schemas import USER_ROWS
@@ -36,36 +35,21 @@ BULK_SCORE_STEP = 10
 def decode_users(log: DataFrame, schemas: DataFrame) -> DataFrame:
     """Distinct records with the decoded key (``user``), value fields and a failing reason.
 
-    Writer schemas are joined in by id from the registry table (small and bounded by the
-    number of registered schemas, so the planner broadcasts it).  Decoding runs in an
-    Arrow-batched pandas UDF.
+    The decoder is generated from the registered schemas, which are few.
     """
+    texts = {r.schema_id: r.schema for r in schemas.select("schema_id", "schema").collect()}
     recs = distinct_records(log.select("partition", "offset", "key", "value"), ["partition", "offset"])
-    reg = schemas.select("schema_id", "schema")
-    with_ids = recs.withColumn("__kid", frame_schema_id(F.col("key"))).withColumn(
-        "__vid", frame_schema_id(F.col("value"))
-    )
-    with_schemas = with_ids.join(
-        reg.withColumnsRenamed({"schema_id": "__kid", "schema": "__kschema"}), "__kid", "left"
-    ).join(reg.withColumnsRenamed({"schema_id": "__vid", "schema": "__vschema"}), "__vid", "left")
-    key_decoder = framed_decoder([("user", T.StringType())])
-    value_decoder = framed_decoder(USER_FIELDS)
-    decoded = with_computed_once(
-        with_schemas,
-        {"__k": key_decoder(F.col("key"), F.col("__kschema")), "__v": value_decoder(F.col("value"), F.col("__vschema"))},
-    )
-    value_is_record = F.col("__vschema").isNull() | F.col("__vschema").startswith("{")
+    decoded = decode_framed(recs, "key", texts, {"user": "string"}, "k")
+    decoded = decode_framed(decoded, "value", texts, {n: t.simpleString() for n, t in USER_FIELDS}, "v")
+    records = [i for i, text in texts.items() if text.startswith("{")]
     reason = (
-        F.when(F.col("__k.reason").isNotNull(), F.concat(F.lit("key_"), F.col("__k.reason")))
-        .when(F.col("__v.reason").isNotNull(), F.concat(F.lit("value_"), F.col("__v.reason")))
-        .when(F.col("value").isNotNull() & ~value_is_record, F.lit("value_not_a_record"))
+        F.when(F.col("k.reason").isNotNull(), F.concat(F.lit("key_"), F.col("k.reason")))
+        .when(F.col("v.reason").isNotNull(), F.concat(F.lit("value_"), F.col("v.reason")))
+        .when(F.col("value").isNotNull() & ~F.col("v.schema_id").isin(*records), F.lit("value_not_a_record"))
     )
     return decoded.select(
         "partition", "offset", F.col("key").isNull().alias("key_is_null"), F.col("value").isNull().alias("value_is_null"),
-        F.col("__k.user").alias("user"),
-        F.when(F.col("value").isNotNull(), F.col("__vid")).alias("schema_id"),
-        *[F.col(f"__v.{n}").alias(n) for n, _ in USER_FIELDS],
-        reason.alias("reason"),
+        "k.user", "v.schema_id", *(f"v.{n}" for n, _ in USER_FIELDS), reason.alias("reason"),
     )
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "purchase_log", "play_log", "message_log", "text_log", "update_log", "student_log", "user_log",
-    "user_rows", "schema_registry",
+    "user_rows", "schema_registry", "purchase_repairs",
 ]
 SQL_DIR = Path(__file__).resolve().parent.parent / "logwright" / "plans"
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import envelope
-from logwright.functions.avro import decode_framed
+from avro_reader import decode_framed
 from logwright.plans import devices, plays, purchases, users, words
 from logwright.plans.registry import registry, schema_text
 from logwright.sources.topics import read_log, read_table

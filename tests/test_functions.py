@@ -13,6 +13,7 @@ from logwright.functions import (
     strict_integer,
     twelve_as_midnight,
 )
+from avro_reader import decode_framed as read_framed
 from logwright.functions.avro import avro_body, decode_framed, frame, zigzag_varint
 from logwright.functions.json import is_single_object, number_field, parse_object, string_field
 
@@ -40,14 +41,14 @@ def test_strict_integer(spark):
 
 
 def test_event_time_is_strict_and_utc(spark):
-    texts = ["2021-12-15 12:30:00", "2026-13-01 00:00:00", "2026-02-30 00:00:00", "2026/03/02 00:00:00",
+    texts = ["2026-03-04 12:41:07", "2026-13-01 00:00:00", "2026-02-30 00:00:00", "2026/03/02 00:00:00",
              "2026-03-02 00:00:00.5", "2026-03-02 00:00:00x", "", "2026-03-02 00:00:60"]
     got = one_col(spark, texts, parse_event_time)
-    assert got[0] == dt.datetime(2021, 12, 15, 12, 30)
+    assert got[0] == dt.datetime(2026, 3, 4, 12, 41, 7)
     assert got[1:] == [None] * 7
-    mid = one_col(spark, ["2021-12-15 12:30:00", "2021-12-15 15:00:00"],
+    mid = one_col(spark, ["2026-03-04 12:41:07", "2026-03-04 17:02:00"],
                   lambda c: twelve_as_midnight(parse_event_time(c), c))
-    assert mid == [dt.datetime(2021, 12, 15, 0, 30), dt.datetime(2021, 12, 15, 15, 0)]
+    assert mid == [dt.datetime(2026, 3, 4, 0, 41, 7), dt.datetime(2026, 3, 4, 17, 2)]
 
 
 def test_event_time_ignores_session_time_zone(spark):
@@ -60,13 +61,13 @@ def test_event_time_ignores_session_time_zone(spark):
 
 
 def test_mask_id(spark):
-    assert one_col(spark, ["AAAAA1", "BBBBB1", "ABCDE", "FKJ10001V1"], mask_id) == [
-        "****1****", "****1****", "********", "****001V1****"]
+    assert one_col(spark, ["AAAAA1", "BBBBB1", "ABCDE", "S0123M0077"], mask_id) == [
+        "****1****", "****1****", "********", "****M0077****"]
 
 
 def test_decimal_text(spark):
-    got = one_col(spark, ["55", "15.8", "12.50", "-3", "1015"], lambda c: decimal_text(c.cast("decimal(38,9)")))
-    assert got == ["55.0", "15.8", "12.5", "-3.0", "1015.0"]
+    got = one_col(spark, ["7", "31.4", "62.50", "-9", "2048"], lambda c: decimal_text(c.cast("decimal(38,9)")))
+    assert got == ["7.0", "31.4", "62.5", "-9.0", "2048.0"]
 
 
 def test_long_bytes_round_trip(spark):
@@ -104,17 +105,32 @@ def test_user_body_bytes(spark):
     assert bytes(body).hex() == "04416c" + "0006" + "02" + "008001"
 
 
-def test_framed_decode_round_trip_and_faults(spark):
-    df = spark.createDataFrame([("Bo", 70, "Ulm", -5), ("Cy", None, None, None)],
-                               "name string, age int, city string, score int")
-    framed = [bytes(r[0]) for r in df.select(frame(2, avro_body(USER_SCHEMA, {c: F.col(c) for c in df.columns}))).collect()]
-    assert decode_framed(framed[0], USER_SCHEMA) == ({"name": "Bo", "age": 70, "city": "Ulm", "score": -5}, None)
-    assert decode_framed(framed[1], USER_SCHEMA)[0] == {"name": "Cy", "age": None, "city": None, "score": None}
-    assert decode_framed(framed[0][:-1], USER_SCHEMA)[1] == "truncated_body"
-    assert decode_framed(framed[0] + b"\x00", USER_SCHEMA)[1] == "overlong_body"
-    assert decode_framed(b"\x01" + framed[0][1:], USER_SCHEMA)[1] == "bad_magic"
-    assert decode_framed(framed[0], None)[1] == "unknown_schema"
-    assert decode_framed(None, USER_SCHEMA) == (None, None)
+ALL_TYPES = (
+    '{"type":"record","name":"All","fields":[{"name":"n","type":["null","long"]},{"name":"ok","type":"boolean"},'
+    '{"name":"raw","type":"bytes"},{"name":"score","type":"int"},{"name":"city","type":["string","null"]}]}'
+)
+
+
+def test_framed_messages_decode_as_a_plain_reader_does(spark):
+    schemas = {1: '"string"', 2: USER_SCHEMA, 300: ALL_TYPES}
+    users = spark.createDataFrame([("Bo", 70, "Ulm", -5), ("Cy", None, None, None), ("é" * 200, 2**31 - 1, "", -(2**31))],
+                                  "name string, age int, city string, score int")
+    other = spark.createDataFrame([(2**63 - 1, True, b"\xff" * 70, 8191, "中"), (None, False, b"", -8193, None), (-(2**63), True, b"a", 64, "x")],
+                                  "n long, ok boolean, raw binary, score int, city string")
+    whole = [bytes(r[0]) for df, i, schema in ((users, 2, USER_SCHEMA), (other, 300, ALL_TYPES))
+             for r in df.select(frame(i, avro_body(schema, {c: F.col(c) for c in df.columns}))).collect()]
+    # Broken messages made up for the test: cut short, prolonged, and with every byte changed in turn.
+    short = [m for m in whole if len(m) < 40]
+    broken = [m[:k] for m in short for k in range(len(m))] + [m + b"\0" for m in whole]
+    broken += [m[:k] + bytes([x]) + m[k + 1 :] for m in short for k in range(len(m)) for x in (0, 1, 3, 127, 128, 255)]
+    fields = {"name": "string", "age": "int", "city": "string", "score": "int", "n": "long", "ok": "boolean", "raw": "binary"}
+    messages = [None, b"", b"\0\0\0\0\1\6abc", *whole, *broken]
+    df = spark.createDataFrame([(m,) for m in messages], "message binary").withColumn("reason", F.lit("x"))
+    for row in decode_framed(df, "message", schemas, fields, "found").collect():
+        message, found = row.message and bytes(row.message), row.found
+        value, reason = read_framed(message, schemas.get(int.from_bytes(message[1:5], "big")) if message else None)
+        value = value if isinstance(value, dict) or value is None else {"name": value}
+        assert (found.reason, {f: found[f] for f in fields}) == (reason, {f: (value or {}).get(f) for f in fields}), message
 
 
 @pytest.mark.parametrize(
