@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from logwright.functions.numbers import strict_integer
 from logwright.functions.text import field, object_text, split_fields, text_or_null, utf8_text
 from logwright.schemas import STUDENT
-from logwright.session import scratch_folder
 from logwright.sources.topics import distinct_records, read_log
 
 LOG = "student_log"
@@ -17,7 +16,11 @@ LABEL = "student"
 
 def parse_students(log: DataFrame) -> DataFrame:
     """Distinct records with typed fields and the first failing reason."""
-    recs = distinct_records(log.select("partition", "offset", "key", "value"), ["partition", "offset"])
+    return check_students(distinct_records(log.select("partition", "offset", "key", "value"), ["partition", "offset"]))
+
+
+def check_students(recs: DataFrame) -> DataFrame:
+    """As :func:`parse_students`, for records that are there once each."""
     df = recs.withColumn("raw", utf8_text("value")).withColumn("__f", split_fields(F.col("raw")))
     df = df.select(
         "partition", "offset", "key", "value", "raw", F.size("__f").alias("n_fields"),
@@ -45,11 +48,10 @@ def quarantine(log: DataFrame) -> DataFrame:
     return parse_students(log).where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
 
 
-def to_json_records(log: DataFrame) -> DataFrame:
-    """Stage one: valid lines as JSON payloads in the envelope, keyed as the input was."""
-    valid = parse_students(log).where(F.col("reason").isNull())
+def to_json_records(checked: DataFrame) -> DataFrame:
+    """Stage one: valid lines as JSON payloads, keyed as the input was."""
     payload = F.to_json(F.struct("name", "age", "city", "room"))
-    return valid.select("partition", "offset", "key", payload.cast("binary").alias("value"))
+    return checked.where("reason IS NULL").select("partition", "offset", "key", payload.cast("binary").alias("value"))
 
 
 def render(json_records: DataFrame, label: str = LABEL) -> DataFrame:
@@ -65,12 +67,6 @@ def render(json_records: DataFrame, label: str = LABEL) -> DataFrame:
     return df.select("partition", "offset", "json", line.alias("line"))
 
 
-def csv_to_json(spark: SparkSession, log: DataFrame, through: str) -> DataFrame:
-    """Both stages through an intermediate folder standing in for the intermediate topic."""
-    to_json_records(log).write.mode("errorifexists").parquet(through)
-    return render(spark.read.parquet(through))
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -80,11 +76,6 @@ def student_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(read_log(spark, folder, LOG))
 
 
-def student_csv_to_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Student lines to JSON records through an intermediate folder, printed back."""
-    return csv_to_json(spark, read_log(spark, folder, LOG), scratch_folder(spark, "student-json"))
-
-
 def run_ingest_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Parse the student log once; write the typed table and the quarantine."""
     from pyspark import StorageLevel

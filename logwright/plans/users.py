@@ -55,23 +55,26 @@ def decode_users(log: DataFrame, schemas: DataFrame) -> DataFrame:
 
 def ingest(log: DataFrame, schemas: DataFrame) -> DataFrame:
     """Typed users from records whose key and value are null or decode."""
-    return decode_users(log, schemas).where(F.col("reason").isNull()).select(
-        "partition", "offset", "user", "schema_id", "name", "age", "city", "score"
-    )
+    return typed(decode_users(log, schemas))
 
 
-def quarantine(log: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Undecodable records with the reason."""
-    return decode_users(log, schemas).where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+def typed(decoded: DataFrame) -> DataFrame:
+    """The decoded records that have no fault."""
+    return decoded.where("reason IS NULL").select("partition", "offset", "user", "schema_id", "name", "age", "city", "score")
 
 
 def latest_profiles(log: DataFrame, schemas: DataFrame) -> DataFrame:
     """Each user's latest profile; a null value deletes the user."""
-    usable = decode_users(log, schemas).where(F.col("reason").isNull() & F.col("user").isNotNull())
-    latest = latest_per_key(
+    return latest(decode_users(log, schemas))
+
+
+def latest(decoded: DataFrame) -> DataFrame:
+    """As :func:`latest_profiles`, from records that are decoded already."""
+    usable = decoded.where("reason IS NULL AND user IS NOT NULL")
+    newest = latest_per_key(
         usable, ["user"], ["offset", "partition"], ["value_is_null", "name", "age", "city", "score"]
     )
-    return latest.where(~F.col("value_is_null")).select("user", "name", "age", "city", "score")
+    return newest.where(~F.col("value_is_null")).select("user", "name", "age", "city", "score")
 
 
 def export(rows: DataFrame, key_schema: str, value_schema: str,

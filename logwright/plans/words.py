@@ -17,6 +17,7 @@ from logwright.functions.text import first_field, labelled_line, split_fields, u
 from logwright.operators.ranking import top_k
 from logwright.operators.routing import first_match_branch
 from logwright.operators.running import running_aggregate
+from logwright.session import scratch_folder
 from logwright.sources.topics import distinct_records, read_log, write_topic
 
 LOG = "text_log"
@@ -149,10 +150,12 @@ def heavy_hitters(log: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFram
 def publish(log: DataFrame, path: str, topic: str = "text-lines-copy", partitions: int = 8) -> tuple[DataFrame, DataFrame]:
     """Copy every row's key and value to an output topic, duplicates kept.
 
-    Returns the written records and a per-output-partition delivery report.
+    Returns the written records, and for each output partition how many there are and
+    their range of offsets.
     """
-    written = write_topic(log, path, F.col("key"), F.col("value"), topic, partitions)
-    report = written.groupBy("partition").agg(F.count(F.lit(1)).alias("records"))
+    written = write_topic(log, path, F.col("key"), F.col("value"), topic, partitions, number=True)
+    offsets = [F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")]
+    report = written.groupBy("partition").agg(F.count(F.lit(1)).alias("records"), *offsets)
     return written.select(F.col("key").alias("out_key"), F.col("value").alias("out_value")), report
 
 
@@ -211,10 +214,10 @@ def frequent_tokens_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def string_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text record copied to an output topic folder, duplicates kept, read back."""
-    from logwright.session import scratch_folder
-
-    written, _ = publish(read_log(spark, folder, LOG), scratch_folder(spark, "text-lines-copy"))
+    """Every text record copied to an output topic, duplicates kept, with a delivery report beside it."""
+    out = scratch_folder(spark, "text-lines-copy")
+    written, report = publish(read_log(spark, folder, LOG), f"{out}/topic")
+    report.write.parquet(f"{out}/report")
     return written
 
 

@@ -80,13 +80,15 @@ def write_topic(
     partitions: int = 8,
     fmt: str = "parquet",
     mode: str = "errorifexists",
+    number: bool = False,
     **options,
 ) -> DataFrame:
     """Publish keyed records; duplicates are kept.  Returns the written rows read back.
 
     With ``fmt="kafka"`` Spark's Kafka sink assigns partitions and offsets.  To a folder,
-    records carry a key-hash partition and are laid out one folder per partition; offsets
-    stay open, as the file system assigns none.
+    records carry a key-hash partition and are laid out one folder per partition.  With
+    ``number`` they also get offsets, which rise in each partition with gaps; then one task
+    writes a partition, as one broker would.
     """
     out = df.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))
     if fmt == _SPARK_KAFKA:
@@ -96,6 +98,9 @@ def write_topic(
     out = out.withColumn("topic", F.lit(topic)).withColumn(
         "partition", topic_partitioner(F.col("key"), partitions, seed)
     )
+    if number:
+        # The lower 33 bits count the rows of a task.
+        out = out.repartition("partition").withColumn("offset", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
     out.write.mode(mode).partitionBy("partition").options(**options).format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
 
