@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.line_dedup import lower_ascii
+from logwright.session import scratch_folder
 
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 13
@@ -47,13 +48,21 @@ def rule_for(rules: list[Rule], value) -> Column:
     return found
 
 
+def _of_length(text: Column, n: int) -> Column:
+    """All runs of ``n`` characters of a text, or the whole of a shorter one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+
+
+def character_grams(text: Column) -> Column:
+    """Character n-grams of a text between its marked ends."""
+    marked = F.concat(F.lit("^"), text, F.lit("$"))
+    return F.flatten(F.array(*(_of_length(marked, n) for n in GRAMS)))
+
+
 def _features(urls: DataFrame) -> DataFrame:
-    text = F.concat(F.lit("^"), "host", "path", F.lit("$"))
-    grams = F.flatten(F.array(*(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i, n=n: F.substring(text, i, F.lit(n)))
-        for n in GRAMS
-    )))
-    return HashingTF(binary=True, numFeatures=BUCKETS, inputCol="grams", outputCol="features").transform(urls.withColumn("grams", grams))
+    grams = urls.withColumn("grams", character_grams(F.concat("host", "path")))
+    return HashingTF(binary=True, numFeatures=BUCKETS, inputCol="grams", outputCol="features").transform(grams)
 
 
 def fit(labelled: DataFrame):
@@ -63,7 +72,11 @@ def fit(labelled: DataFrame):
     if rows.select("label").distinct().count() < 2:
         return None
     model = LogisticRegression(maxIter=30, regParam=0.001, probabilityCol="", rawPredictionCol="", predictionCol="is_blocked")
-    return model.fit(_features(with_host_and_path(rows)).select("features", "label"))
+    model = model.fit(_features(with_host_and_path(rows)).select("features", "label"))
+    # As read back, a model has no link to the data and the run that it was fitted in.
+    path = scratch_folder(labelled.sparkSession, "url-filter")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge(urls: DataFrame, rules: list[Rule], model) -> DataFrame:
@@ -73,8 +86,8 @@ def judge(urls: DataFrame, rules: list[Rule], model) -> DataFrame:
     one the model does, and without a model the URL is allowed.  A null URL has an empty
     host and path and is judged like any other.  Columns of these names are replaced.
     """
-    columns = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    found = with_host_and_path(urls.select(*columns))
+    own = [f"`{c}`" for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
+    found = with_host_and_path(urls.select(F.struct(*own).alias("own"), "url"))
     found = found.withColumn("rule", rule_for(rules, lambda r: r.host + r.path))
     if model is None:
         judged = F.lit("allow")
@@ -82,4 +95,4 @@ def judge(urls: DataFrame, rules: list[Rule], model) -> DataFrame:
         found = model.transform(_features(found))
         judged = F.when(F.col("is_blocked") == 1, "block").otherwise("allow")
     verdict = F.coalesce(rule_for(rules, lambda r: r.verdict), judged)
-    return found.select(*columns, "host", "path", "rule", verdict.alias("verdict"))
+    return found.select("own.*", "host", "path", "rule", verdict.alias("verdict"))

@@ -114,13 +114,42 @@ def test_fingerprints(spark):
     assert rows[4].t == ""
 
 
+def test_character_grams(spark):
+    texts = ["casino.org/ä", "", "ab", "a" * 3000]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    for i, grams in df.select("i", url_filter.character_grams(F.col("t"))).collect():
+        marked = f"^{texts[i]}$"
+        assert grams == [marked[k : k + n] for n in (3, 4, 5) for k in range(max(1, len(marked) - n + 1))]
+
+
+def test_rules_against_plain_python(spark):
+    rng = random.Random(7)
+    rules = [url_filter.Rule(*r) for r in (("block", "net", "/"), ("allow", "b.net", "/en/"), ("block", "a.b.net", "/e"), ("allow", "org", "/"))]
+    part = lambda options, most: "".join(rng.choices(options, k=rng.randrange(most)))
+    urls = [f"{part(['http', 'a:'], 2)}{rng.choice(['://', '://', ':/'])}{part(['a.', 'B.', 'ab.'], 4)}{rng.choice(['net', 'NET', 'org', 'com'])}"
+            f"{part(['/en/', '/e', '/', '?', '#', '://', chr(10)], 4)}" for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate([*urls, None])), "i int, url string")
+    for r in url_filter.judge(df, rules, None).collect():
+        rest = (r.url or "").partition("://")[2]
+        end = min([rest.find(c) for c in "/?#" if c in rest] or [len(rest)])
+        path = rest[end:]
+        path = path[: min([path.find(c) for c in "?#" if c in path] or [len(path)])]
+        host = rest[:end].translate(UPPER)
+        fits = [q for q in rules if f".{host}".endswith(f".{q.host}") and path.startswith(q.path)]
+        best = max(fits, key=lambda q: len(q.host + q.path), default=None)
+        assert (r.host, r.path, r.rule, r.verdict) == (host, path, best and best.host + best.path, best.verdict if best else "allow")
+
+
 def test_url_rules_and_model(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "good.net", "/en/")]
     urls = ["http://A.Good.NET/en/x?q", "http://good.net/de", "http://notgood.net/en/", "http://x.net", None, "no scheme", "ftp://casino-win.org/a#b"]
     df = spark.createDataFrame([(u,) for u in urls], "url string").withColumn("host", F.lit(3))
+    df = df.withColumns({c: F.lit(c) for c in ("grams", "features", "is_blocked", "own")})
     labelled = [(f"http://{w}{i}.org/{w}", int(w == "casino")) for i in range(40) for w in ("casino", "school")]
     model = url_filter.fit(spark.createDataFrame(labelled, "url string, blocked int"))
-    found = [tuple(r)[1:] for r in url_filter.judge(df, rules, model).collect()]
+    found = url_filter.judge(df, rules, model)
+    assert found.columns == ["url", "grams", "features", "is_blocked", "own", "host", "path", "rule", "verdict"]
+    found = [tuple(r) for r in found.select("host", "path", "rule", "verdict").collect()]
     assert found[0] == ("a.good.net", "/en/x", "good.net/en/", "allow")
     assert [f[2:] for f in found[1:3]] == [("net/", "block")] * 2
     assert found[3][:3] == ("x.net", "", None) and found[4][:3] == found[5][:3] == ("", "", None)
