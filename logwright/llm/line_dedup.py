@@ -44,18 +44,19 @@ def _hashes(key: str) -> list[Column]:
     return [F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")]
 
 
-def document_lines(docs: DataFrame, min_chars: int, batches: int) -> DataFrame:
+def document_lines(docs: DataFrame, min_chars: int, batches: int, counted_by: Column) -> DataFrame:
     """Place and key hash of every line whose key is long enough to count.
 
-    A document is known by ``doc_id`` and ``of``, the hash of its text.  ``batch`` is the
-    batch in which it is counted.
+    A document is known by ``doc_id`` and ``of``, the hash of its text.  ``holder`` is what
+    counts once for a line, and ``batch`` the batch in which it does.
     """
     lines = docs.select(
-        "doc_id", F.xxhash64("text").alias("of"), F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch"),
+        "doc_id", F.xxhash64("text").alias("of"), counted_by.alias("holder"),
+        F.pmod(F.xxhash64(counted_by), F.lit(batches)).alias("batch"),
         F.posexplode(_lines()).alias("at", "line"),
     )
     lines = lines.withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_chars)
-    return lines.select("doc_id", "of", "batch", "at", *_hashes("key"))
+    return lines.select("doc_id", "of", "holder", "batch", "at", *_hashes("key"))
 
 
 class LineRuns:
@@ -76,8 +77,8 @@ class LineRuns:
         return reduce(DataFrame.unionByName, self.repeated)
 
     def add(self, keys: DataFrame) -> None:
-        """Add a batch of documents' lines (doc_id, h1, h2); a document counts once for each key."""
-        counts = keys.select("doc_id", *_HASH).distinct().groupBy(*_HASH).agg(F.count("*").alias("n"))
+        """Add a batch of lines (holder, h1, h2); a holder counts once for each key."""
+        counts = keys.select("holder", *_HASH).distinct().groupBy(*_HASH).agg(F.count("*").alias("n"))
         own = counts.join(self.known().hint("merge"), _HASH, "left_anti")
         self.levels[0].append(self.scratch.keep(own.sortWithinPartitions(*_HASH)))
         for level, runs in enumerate(self.levels):
@@ -101,7 +102,7 @@ class LineRuns:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, keep_first: bool = False
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, keep_first: bool = False, copies_once: bool = False
 ) -> DataFrame:
     """Replace ``text`` by its lines whose key fewer than ``min_docs`` documents hold.
 
@@ -110,11 +111,13 @@ def drop_repeated_lines(
     text is one empty line.  A document of which every line is dropped has an empty text.
     Rows with the same doc_id count as one document.  With ``keep_first``, the document
     with the least doc_id of those that hold a line keeps it, so no line is lost altogether.
+    With ``copies_once``, documents of equal text count as one, so copies alone don't make
+    their lines repeated.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_dropped")
     runs = LineRuns(spark, min_docs)
-    lines = runs.scratch.keep(document_lines(docs, min_chars, batches))
+    lines = runs.scratch.keep(document_lines(docs, min_chars, batches, F.xxhash64("text") if copies_once else F.col("doc_id")))
     for number in range(batches):
         runs.add(lines.where(F.col("batch") == number))
     text_hash = F.xxhash64("text")
@@ -125,18 +128,18 @@ def drop_repeated_lines(
     lines = lines.join(repeated, _HASH)
     if keep_first:
         lines = lines.where(~F.col("doc_id").eqNullSafe(F.col("first")))
-    drops = lines.groupBy("doc_id", "of").agg(F.sort_array(F.collect_set("at")).alias("drops"))
-    drops = drops.select(F.col("doc_id").alias("its_id"), F.col("of").alias("its_text"), "drops")
-    same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (text_hash == F.col("its_text"))
+    drops = lines.groupBy("doc_id", "of").agg(F.sort_array(F.collect_set("at")).alias("__drops"))
+    drops = drops.select(F.col("doc_id").alias("__its_id"), F.col("of").alias("__its_text"), "__drops")
+    same = F.col("doc_id").eqNullSafe(F.col("__its_id")) & (text_hash == F.col("__its_text"))
     found = docs.join(runs.scratch.keep(drops), same, "left")
     # The kept lines are those before, between and after the dropped ones.
-    edges = F.concat(F.array(F.lit(-1)), F.coalesce("drops", F.array().cast("array<int>")), F.array(F.size("all_lines")))
+    edges = F.concat(F.array(F.lit(-1)), F.coalesce("__drops", F.array().cast("array<int>")), F.array(F.size("__all_lines")))
     between = F.zip_with(F.slice(edges, 1, F.size(edges) - 1), F.slice(edges, 2, F.size(edges) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    kept = F.flatten(F.transform(between, lambda e: F.slice(F.col("all_lines"), e["a"] + 2, e["b"] - e["a"] - 1)))
-    text = F.when(F.col("drops").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
-    found = found.withColumn("all_lines", _lines())
+    kept = F.flatten(F.transform(between, lambda e: F.slice(F.col("__all_lines"), e["a"] + 2, e["b"] - e["a"] - 1)))
+    text = F.when(F.col("__drops").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    found = found.withColumn("__all_lines", _lines())
     return found.select(
         *(text.alias(c) if c == "text" else c for c in docs.columns),
-        F.size("all_lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("drops"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.size("__all_lines").cast("long").alias("n_lines"),
+        F.coalesce(F.size("__drops"), F.lit(0)).cast("long").alias("n_dropped"),
     )

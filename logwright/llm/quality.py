@@ -3,16 +3,17 @@
 The model predicts each word from the one before it, falling back on how often the word
 follows different words and then on its spelling.  Counts of all trusted word pairs are
 summed in tasks first and then by pair, and the resulting table, which grows with the
-text, is joined to the documents' words and pairs.  Only the spelling has a table of fixed
-size: it predicts a character from the three before it in its word, with characters mapped
-to ``SYMBOLS`` classes.
+text, is joined to the documents' words and pairs.  Up to ``MOST_HELD`` rows every task
+holds the table; a larger one is joined by n-gram, with the same result.  Only the
+spelling has a table of fixed size: it predicts a character from the three before it in
+its word, with characters mapped to ``SYMBOLS`` classes.
 
 A word's probability is a product with one factor for each of its n-grams, and an n-gram
 that trusted text lacks has the factor 1.  So each n-gram is looked up by itself, and a
-document's score is a sum.  An n-gram that only one document holds does not count for that
-document, or trusted documents would seem more ordinary than others like them.  A
-document's perplexity is then held against quantiles of trusted documents in its own
-language.
+document's score is a sum.  N-grams that only one trusted document holds shape the
+discounts but have no factor, or trusted documents would seem more ordinary than others
+like them.  A document's perplexity is then held against quantiles of trusted documents
+in its own language.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from logwright.llm.held import held
 from logwright.llm.scratch import Scratch
 from logwright.llm.words import LETTER_OR_DIGIT, hashes, mix, slices, spans, text_buffers
 
+#: Rows of the n-gram table that a task may hold, 12 bytes each.
+MOST_HELD = 1 << 23
 ORDER = 4
 SYMBOLS = 48
 _START, _DIGIT, _SPACE, _NEWLINE, _STOP, _COMMA, _MARK, _RARE, _WIDE = 0, 27, 28, 29, 30, 31, 32, 33, 34
@@ -139,66 +142,92 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(mix(before) + word)
 
 
-def _count_pairs(shared):
-    """Word pairs of texts, with their number, least and greatest doc_id, and the second word's spelling."""
+def _distinct(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place of each different key, how often it occurs, and whether two texts hold it.
+
+    ``owner`` never falls, so a key's first and last place tell.
+    """
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[: len(order)])
+    ends = np.append(new, len(order))[1:]
+    first = order[new]
+    return first, ends - new, owner[first] != owner[order[ends - 1]]
+
+
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+
+
+def _count_pairs(batches):
+    """Different word pairs of texts, with their number, and 1 or 2 for one or more holders."""
+    for batch in slices(batches):
+        owner, word, before, _, _ = _ring(*text_buffers(batch.column("text")))
+        one, n, shared = _distinct(_pair(before, word), owner)
+        yield _batch(before=before[one].view(np.int64), word=word[one].view(np.int64), n=n, holders=1 + shared.astype(np.int64))
+
+
+def _spell_words(spelling):
+    """Different words of texts with the log2 probability of their spelling, and 1 or 2 for one or more holders."""
 
     def scan(batches):
-        table = held(np.asarray, shared)
+        table = held(np.asarray, spelling)
         for batch in slices(batches):
             data, offsets = text_buffers(batch.column("text"))
-            owner, word, before, starts, ends = _ring(data, offsets)
+            owner, word, _, starts, ends = _ring(data, offsets)
+            one, _, shared = _distinct(word, owner)
             sums = _sums(table[_spelling_codes(data, offsets)[0]])
-            spelling = sums[ends] - sums[starts]
-            pair = _pair(before, word)
-            order = np.argsort(pair, kind="stable")
-            new = np.flatnonzero(np.append(True, np.diff(pair[order]) != 0)[: len(order)])
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner][order]
-            one = order[new]
-            low, high = (f.reduceat(ids, new) if len(new) else ids for f in (np.minimum, np.maximum))
-            columns = [pair[one].view(np.int64), before[one].view(np.int64), word[one].view(np.int64), np.diff(np.append(new, len(order))), low, high, spelling[one]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["ngram", "before", "word", "n", "low", "high", "spelling"])
+            yield _batch(word=word[one].view(np.int64), spelling=(sums[ends] - sums[starts])[one], holders=1 + shared.astype(np.int64))
 
     return scan
 
 
-def _discount(counts: DataFrame) -> Column:
-    """What modified Kneser-Ney smoothing takes off each count ``n``."""
+def _name_pairs(batches):
+    """Add the n-gram of each pair, by which documents look it up."""
+    for batch in batches:
+        before, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
+        yield pa.RecordBatch.from_arrays([pa.array(_pair(before, word).view(np.int64)), batch.column("factor")], names=["ngram", "factor"])
+
+
+def _discounts(counts: DataFrame) -> list[float]:
+    """What modified Kneser-Ney smoothing takes off the counts 1, 2, and 3 or more."""
     of = counts.agg(*(F.count(F.when(F.col("n") == k, 1)) for k in range(1, 5))).first()
     of = [max(1, n) for n in of]
     scale = of[0] / (of[0] + 2 * of[1])
-    off = [min(k, max(0.1, k - (k + 1) * scale * of[k] / of[k - 1])) for k in (1, 2, 3)]
-    return F.when(F.col("n") == 1, F.lit(float(off[0]))).when(F.col("n") == 2, F.lit(float(off[1]))).otherwise(F.lit(float(off[2])))
+    return [float(min(k, max(0.1, k - (k + 1) * scale * of[k] / of[k - 1]))) for k in (1, 2, 3)]
 
 
-def fit_words(trusted: DataFrame, spelling: np.ndarray, scratch: Scratch) -> tuple[DataFrame, float]:
-    """Log2 factor of each word and word pair, and of falling back from words to spelling.
+def _off(discounts: list[float]) -> Column:
+    return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
 
-    The table has ``ngram``, ``factor`` and ``only``, the doc_id of a single holder.
-    """
-    shared = trusted.sparkSession.sparkContext.broadcast(spelling)
-    kind = "ngram long, before long, word long, n long, low long, high long, spelling double"
-    pairs = trusted.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_count_pairs(shared), kind)
-    ends = [F.min("low").alias("low"), F.max("high").alias("high")]
-    pairs = scratch.keep(pairs.groupBy("ngram", "before", "word").agg(F.sum("n").alias("n"), *ends, F.max("spelling").alias("spelling")))
-    words = scratch.keep(pairs.groupBy("word").agg(F.count("*").alias("n"), *ends, F.max("spelling").alias("spelling")))
-    off, pairs_off = _discount(words), _discount(pairs)
+
+def fit_words(trusted: DataFrame, spelling: np.ndarray, scratch: Scratch) -> tuple[DataFrame, float]:
+    """Log2 factor of each word and word pair (``ngram``, ``factor``), and of falling back from words to spelling."""
+    texts = trusted.select("text")
+    pairs = texts.mapInArrow(_count_pairs, "before long, word long, n long, holders long").groupBy("before", "word")
+    pairs = scratch.keep(pairs.agg(F.sum("n").alias("n"), F.least(F.sum("holders"), F.lit(2)).alias("holders")))
+    pair_discounts = _discounts(pairs)
+    after = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("uses"), F.sum(_off(pair_discounts)).alias("left"))
+    words = pairs.groupBy("word").agg(F.count("*").alias("n"))
+    words = scratch.keep(words.join(after, "word"))
+    word_discounts = _discounts(words)
+    off = _off(word_discounts)
     total, left = words.agg(F.sum("n"), F.sum(off)).first()
     if not total:
-        return words.selectExpr("word AS ngram", "spelling AS factor", "low AS only"), 0.0
-    above = (F.col("n") - off) / left
-    after = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("uses"), F.sum(pairs_off).alias("left"))
-    spelled = F.pow(F.lit(2.0), F.greatest("spelling", F.lit(-900.0)))
+        return words.select(F.col("word").alias("ngram"), F.lit(0.0).alias("factor")), 0.0
+    spelled = texts.mapInArrow(_spell_words(trusted.sparkSession.sparkContext.broadcast(spelling)), "word long, spelling double, holders long")
+    # The same word is spelled the same way everywhere; the edge of a text has no spelling.
+    spelled = spelled.groupBy("word").agg(F.max("spelling").alias("spelling"), F.sum("holders").alias("holders"))
+    words = words.join(spelled.where("holders > 1").drop("holders"), "word")
+    above, spelled = (F.col("n") - off) / left, F.pow(F.lit(2.0), F.greatest("spelling", F.lit(-900.0)))
     # That a text ends somewhere is no cost, or short texts would seem odd.
     known = F.when(F.col("word") == int(_EDGE), 0.0).otherwise(F.log2(1 + above / spelled))
-    words = scratch.keep(words.join(after, "word").select(
-        "word", "low", "high", "left", ((above + spelled) * (left / total)).alias("p"),
-        (known + F.log2(F.col("left") / F.col("uses"))).alias("factor"),
+    words = scratch.keep(words.select(
+        "word", "left", ((above + spelled) * (left / total)).alias("p"), (known + F.log2(F.col("left") / F.col("uses"))).alias("factor"),
     ))
-    pairs = pairs.join(words.select(F.col("word").alias("before"), "left"), "before").join(words.select("word", "p"), "word")
-    pairs = pairs.withColumn("factor", F.log2(1 + (F.col("n") - pairs_off) / (F.col("left") * F.col("p"))))
-    only = F.when(F.col("low") == F.col("high"), F.col("low")).alias("only")
-    table = words.select(F.col("word").alias("ngram"), "factor", only).unionByName(pairs.select("ngram", "factor", only))
-    return scratch.keep(table), float(np.log2(left / total))
+    pairs = pairs.where("holders > 1").join(words.select(F.col("word").alias("before"), "left"), "before").join(words.select("word", "p"), "word")
+    factor = F.log2(1 + (F.col("n") - _off(pair_discounts)) / (F.col("left") * F.col("p")))
+    pairs = pairs.select("before", "word", factor.alias("factor")).mapInArrow(_name_pairs, "ngram long, factor double")
+    return scratch.keep(words.select(F.col("word").alias("ngram"), "factor").unionByName(pairs)), float(np.log2(left / total))
 
 
 def _ngrams(batches):
@@ -214,32 +243,45 @@ def _ngrams(batches):
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ngram", "n"])
 
 
-def _spelled(shared, fall_back: float):
-    """Log2 probability of each text as if no word were known, and its size."""
+def _scored(shared, fall_back: float):
+    """Log2 probability of each text by its spelling and by the n-grams that the task holds, and its size."""
 
     def scan(batches):
-        table = held(np.asarray, shared)
+        table, ngrams, factors = held(tuple, shared)
         for batch in slices(batches):
             data, offsets = text_buffers(batch.column("text"))
             codes, begins, first = _spelling_codes(data, offsets)
             bits = np.diff(_sums(table[codes])[offsets]) + np.diff(_sums(table[begins] + fall_back)[first])
+            if len(ngrams):
+                owner, word, before, _, _ = _ring(data, offsets)
+                for wanted in (word.view(np.int64), _pair(before, word).view(np.int64)):
+                    at = np.minimum(np.searchsorted(ngrams, wanted), len(ngrams) - 1)
+                    bits += np.bincount(owner, np.where(ngrams[at] == wanted, factors[at], 0), minlength=len(bits))
             columns = [batch.column("doc_id"), pa.array(bits), pa.array(np.diff(offsets))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "bits", "size"])
 
     return scan
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame, scratch: Scratch) -> DataFrame:
+def perplexities(docs: DataFrame, trusted: DataFrame, scratch: Scratch, most_held: int = MOST_HELD) -> DataFrame:
     """``doc_id`` and ``perplexity`` per byte of each document that has text."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text <> ''")
     spelling = fit_spelling(trusted)
     table, fall_back = fit_words(trusted, spelling, scratch)
-    shared = docs.sparkSession.sparkContext.broadcast(spelling)
-    spelled = docs.mapInArrow(_spelled(shared, fall_back), "doc_id long, bits double, size long")
-    found = docs.mapInArrow(_ngrams, "doc_id long, ngram long, n int").join(table, "ngram")
-    found = found.where("only IS NULL OR only <> doc_id").groupBy("doc_id").agg(F.sum(F.col("n") * F.col("factor")).alias("bits"))
-    scores = spelled.unionByName(found.withColumn("size", F.lit(0).cast("long"))).groupBy("doc_id")
-    return scratch.keep(scores.agg(F.pow(F.lit(2.0), -F.sum("bits") / F.sum("size")).alias("perplexity")))
+    ngrams, factors = np.zeros(0, np.int64), np.zeros(0, np.float32)
+    is_held = table.count() <= most_held
+    if is_held:
+        rows = table.select("ngram", F.col("factor").cast("float").alias("factor")).toArrow()
+        order = np.argsort(rows["ngram"].to_numpy())
+        ngrams, factors = rows["ngram"].to_numpy()[order], rows["factor"].to_numpy()[order]
+    shared = docs.sparkSession.sparkContext.broadcast((spelling, ngrams, factors))
+    scores = docs.mapInArrow(_scored(shared, fall_back), "doc_id long, bits double, size long")
+    if not is_held:
+        found = docs.mapInArrow(_ngrams, "doc_id long, ngram long, n int").join(table, "ngram")
+        found = found.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("factor")).alias("bits"))
+        scores = scores.unionByName(found.withColumn("size", F.lit(0).cast("long")))
+    scores = scores.groupBy("doc_id").agg(F.pow(F.lit(2.0), -F.sum("bits") / F.sum("size")).alias("perplexity"))
+    return scratch.keep(scores)
 
 
 def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:

@@ -47,6 +47,15 @@ def test_quality(spark, rng):
     assert quality.judge(docs, trusted.where("doc_id < 0")).where("keep").count() == docs.count()
 
 
+def test_quality_is_the_same_with_a_joined_table(spark, rng, tmp_path):
+    rows = [(i, prose(rng, rng.randrange(1, 90))) for i in range(150)] + [(900, "unknown wörds"), (901, "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held, joined = ({r.doc_id: r.perplexity for r in quality.perplexities(docs, docs.where("doc_id < 100"), quality.Scratch(spark, "test"), most).collect()}
+                    for most in (1 << 20, 0))
+    assert held.keys() == joined.keys() == {r[0] for r in rows}
+    assert all(abs(held[i] - joined[i]) < 1e-3 * joined[i] for i in held)
+
+
 def test_quality_knows_words(spark, rng):
     # Made-up junk: known words in an order in which trusted text never has them.  The words begin and end alike.
     trusted = [(i, "en", " ".join(rng.choices(["banking bedding", "boarding bidding"], k=20))) for i in range(300)]

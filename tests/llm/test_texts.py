@@ -69,7 +69,7 @@ def test_repeated_lines(spark):
     docs_with = Counter(k for own in split.values() for k in {key(x) for x in own})
     for least in (3, 10):
         kept = {i: [x for x in own if not key(x) or docs_with[key(x)] < least] for i, own in split.items()}
-        df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("of", F.lit("x"))
+        df = spark.createDataFrame(rows, "doc_id long, text string").withColumns({c: F.lit("x") for c in ("of", "drops", "its_id", "all_lines")})
         found = line_dedup.drop_repeated_lines(df, min_docs=least).collect()
         assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in found} == {
             i: ("\n".join(k), len(split[i]), len(split[i]) - len(k)) for i, k in kept.items()
@@ -77,6 +77,15 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(df.where("doc_id < 0")).count() == 0
 
 
+def test_lines_of_copies(spark):
+    copy, other = "one\ntwo\nthree", "zero\none\ntwo\nthree"
+    rows = [(0, other), *((i, copy) for i in range(1, 30)), *((i, f"shared\nown {i}") for i in range(30, 42))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df, keep_first=True, copies_once=True).collect()}
+    assert all(kept[i] == text for i, text in rows[:30])
+    assert [kept[i] for i in (30, 31, 41)] == ["shared\nown 30", "own 31", "own 41"]
+
+
 def test_passages(spark):
     items = [(1, "one two three four five"), (2, "Four, FIVE! six"), (2, "Four, FIVE! six"), (3, "solo"), (4, None), (None, "seven"), (5, "!")]
     rows = [
