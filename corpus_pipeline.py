@@ -21,11 +21,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten documents or more hold, and documents of which nothing is left.
+    """Drop lines that ten different texts or more hold, and documents of which nothing is left.
 
-    The first holder keeps such a line, so that one of many copies stays whole.
+    Copies of one text stay whole for the next stage, which keeps one of them.  The first
+    holder keeps a repeated line, so that no line is lost altogether.
     """
-    kept = line_dedup.drop_repeated_lines(docs, keep_first=True)
+    kept = line_dedup.drop_repeated_lines(docs, keep_first=True, copies_once=True)
     kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
