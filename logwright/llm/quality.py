@@ -295,12 +295,13 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFr
     """
     docs = docs.drop("perplexity", "limit", "keep")
     scratch = Scratch(docs.sparkSession, "quality")
-    trusted = trusted.select("doc_id").distinct()
+    # A written table has a known size, by which the planner decides to broadcast it: else
+    # each look at the trusted texts would shuffle all texts.
+    trusted = scratch.keep(trusted.select("doc_id").distinct())
     scores = perplexities(docs, docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"), scratch)
     known = scratch.keep(docs.select("doc_id", "lang").join(trusted, "doc_id", "left_semi").join(scores, "doc_id"))
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     overall = known.agg(limit).first()[0]
-    # A written table has a known size, by which the planner decides to broadcast it.
     limits = scratch.keep(known.where("lang IS NOT NULL").groupBy("lang").agg(limit))
     judged = docs.join(scores, "doc_id", "left").join(limits, "lang", "left")
     judged = judged.withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double")))
