@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.functions.avro import avro_body, decode_framed, frame
+from logwright.operators.once import with_computed_once
 from logwright.operators.previous import with_previous
 from logwright.operators.running import DEFAULT_BLOCK
 from logwright.plans.registry import registry, schema_text
@@ -58,11 +59,16 @@ def migrate(log: DataFrame, schemas: dict[int, str], old: tuple[int, ...] = VALU
     Fields are matched by name; one that the old schema lacks is null.  Null values stay
     null.  ``reason`` says why a record has no new value.
     """
-    newest = schemas[old[-1]]
-    types = {f["name"]: [t for t in (f["type"] if isinstance(f["type"], list) else [f["type"]]) if t != "null"][0] for f in json.loads(newest)["fields"]}
+    fields = {f["name"]: f for f in json.loads(schemas[old[-1]])["fields"]}
+    types = {name: next(t for t in (f["type"] if isinstance(f["type"], list) else [f["type"]]) if t != "null") for name, f in fields.items()}
     records = distinct_records(log.select("partition", "offset", "key", "value"), ["partition", "offset"])
     found = decode_framed(records, "value", {i: schemas[i] for i in old}, types, "found")
-    value = frame(old[-1], avro_body(newest, {name: F.col(f"found.{name}") for name in types}))
+    # A record's body is that of its fields, one after the other.  Each is a step of its own,
+    # as one expression for all would be too long to compile.
+    for name, field in fields.items():
+        alone = json.dumps({"type": "record", "name": name, "fields": [field]})
+        found = with_computed_once(found, {f"__{name}": avro_body(alone, {name: F.col(f"found.{name}")})})
+    value = frame(old[-1], F.concat(*(f"__{name}" for name in fields)))
     moved = F.col("value").isNotNull() & F.col("found.reason").isNull()
     return found.select("partition", "offset", F.col("key").alias("out_key"), F.when(moved, value).alias("out_value"), "found.reason")
 
