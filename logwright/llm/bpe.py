@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from itertools import chain
+from bisect import bisect_right
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from logwright.llm.words import slices
 
 #: How this family of vocabularies splits text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK, OVERLAP = 1 << 20, 1 << 12
+CHUNK, OVERLAP = 1 << 15, 1 << 10
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -37,7 +38,7 @@ def boundaries(split, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) ->
     size, ends = len(text), [0]
     for start in range(0, size, chunk):
         stop = min(size, start + chunk + overlap)
-        own = [start, *(m.end() for m in split.finditer(text, start, stop))]
+        own = list(accumulate(map(len, split.findall(text, start, stop)), initial=start))
         if stop < size and len(own) > 1:
             own.pop()  # cut off at the chunk's end, so not certain
         shared = set(own)
@@ -50,24 +51,29 @@ def boundaries(split, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) ->
         while ends[-1] not in shared and ends[-1] > start:
             ends.pop()
         if ends[-1] in shared:
-            ends.extend(e for e in own if e > ends[-1])
+            ends.extend(own[bisect_right(own, ends[-1]) :])
     return ends
 
 
 class Encoder(dict):
-    """Token ids by pre-token, worked out when first asked for."""
+    """Token ids by pre-token, worked out when first asked for.
 
-    MOST_KEPT = 1 << 17
+    When it is full, its entries are set aside and come back as they are asked for, so
+    that usual words outlast rare ones.
+    """
+
+    MOST_KEPT = 1 << 18
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.older = ranks, {}
         self.split = regex.compile(SPLIT)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) >= self.MOST_KEPT:
+            self.older = dict(self)
             self.clear()
-        self[piece] = ids = self._ids(piece)
+        self[piece] = ids = self.older.get(piece) or self._ids(piece)
         return ids
 
     def _ids(self, piece: str) -> tuple[int, ...]:
