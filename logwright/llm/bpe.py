@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from bisect import bisect_right
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ def boundaries(split, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) ->
 
 
 class Encoder(dict):
-    """Token ids by pre-token, worked out when first asked for.
+    """Token ids by pre-token, as the bytes of 32-bit numbers, worked out when first asked for.
 
     When it is full, its entries are set aside and come back as they are asked for, so
     that usual words outlast rare ones.
@@ -67,20 +68,22 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks, self.older = ranks, {}
-        self.split = regex.compile(SPLIT)
+        # Most pre-tokens are words, so these are tried first; nothing else can begin with a letter.
+        self.split = regex.compile(r" ?\p{L}+|" + SPLIT)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.MOST_KEPT:
             self.older = dict(self)
             self.clear()
         self[piece] = ids = self.older.get(piece) or self._ids(piece)
         return ids
 
-    def _ids(self, piece: str) -> tuple[int, ...]:
+    def _ids(self, piece: str) -> bytes:
         data, ranks = piece.encode(), self.ranks
         if data in ranks:
-            return (ranks[data],)
-        return tuple(map(ranks.__getitem__, (self._merge if len(data) <= 128 else self._merge_long)(data)))
+            return array("i", (ranks[data],)).tobytes()
+        merge = self._merge if len(data) <= 128 else self._merge_long
+        return array("i", map(ranks.__getitem__, merge(data))).tobytes()
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Merge the adjacent pair of lowest rank, leftmost first, until none has a rank."""
@@ -122,21 +125,24 @@ class Encoder(dict):
         return parts
 
     def encode(self, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[int]:
+        return np.frombuffer(self.packed(text, chunk, overlap), np.int32).tolist()
+
+    def packed(self, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> bytes:
         if len(text) <= chunk:
             pieces = self.split.findall(text)
         else:
             ends = boundaries(self.split, text, chunk, overlap)
             pieces = (text[a:b] for a, b in zip(ends, ends[1:]))
-        return list(chain.from_iterable(map(self.__getitem__, pieces)))
+        return b"".join(map(self.__getitem__, pieces))
 
 
 def _encoding(shared):
     def scan(batches):
         encoder = held(Encoder, shared)
         for batch in slices(batches):
-            ids = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
-            at = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(at[-1]))
+            ids = [encoder.packed(t or "") for t in batch.column("text").to_pylist()]
+            at = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            flat = np.frombuffer(b"".join(ids), np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(at, flat)], names=[*batch.schema.names, "ids"])
 
     return scan
@@ -144,18 +150,31 @@ def _encoding(shared):
 
 def _decoding(shared):
     def scan(batches):
-        token = shared.value.__getitem__
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 rows = batch.slice(part, 256)
-                data = [b"".join(map(token, ids or ())) for ids in rows.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(data, pa.binary())], names=[*rows.schema.names, "decoded"])
+                data = joined(shared.value, rows.column("ids"))
+                yield pa.RecordBatch.from_arrays([*rows.columns, data], names=[*rows.schema.names, "decoded"])
 
     return scan
 
 
-def _tokens(ranks: dict[bytes, int]) -> dict[int, bytes]:
-    return {i: t for t, i in ranks.items()}
+def joined(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The bytes of each list's tokens in one piece; ``tokens`` holds them by id."""
+    found = tokens.take(ids.flatten())
+    if found.null_count:
+        raise ValueError("ids that the vocabulary lacks")
+    _, ends, data = found.buffers()
+    ends = np.frombuffer(ends, np.int32, len(found) + 1) if len(found) else np.zeros(1, np.int32)
+    sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    at = ends[np.cumsum([0, *sizes])]
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at), data or pa.py_buffer(b"")])
+
+
+def _tokens(ranks: dict[bytes, int]) -> pa.Array:
+    """Tokens by id."""
+    by_id = {i: t for t, i in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id, default=-1) + 1)), pa.binary())
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
