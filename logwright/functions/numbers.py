@@ -18,11 +18,12 @@ def strict_integer(text: Column, type_name: str = "bigint") -> Column:
 
 
 def decimal_text(amount: Column) -> Column:
-    """Render an exact decimal as the shortest plain text with at least one fractional digit.
+    """Render a number as the shortest plain text that reads back to the same double.
 
-    ``55`` gives ``55.0``, ``15.80`` gives ``15.8``.  For amounts with a few decimals this is
-    also the shortest text that reads back to the same double.
+    At least one digit follows the point: ``55`` gives ``55.0``, ``15.80`` gives ``15.8``.
+    Numbers beyond 20 digits before the point or 18 after it keep their exponent (``1.0E30``).
     """
-    plain = amount.cast("decimal(38,9)").cast("string")
-    stripped = F.regexp_replace(plain, r"0+$", "")
-    return F.regexp_replace(stripped, r"\.$", ".0")
+    number = amount.cast("double")
+    exact = number.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(F.regexp_replace(exact.cast("string"), r"0+$", ""), r"\.$", ".0")
+    return F.when(exact.cast("double") == number, plain).otherwise(number.cast("string"))

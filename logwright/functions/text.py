@@ -49,10 +49,11 @@ def labelled_line(label: str, key: Column, value: Column) -> Column:
     return F.concat(F.lit(f"[{label}]: "), text_or_null(key), F.lit(", "), text_or_null(value))
 
 
-def object_text(name: str, fields: list[tuple[str, Column, bool]]) -> Column:
+def object_text(name: str, fields: list[tuple[str, Column, bool]], record: Column | None = None) -> Column:
     """Render a record as ``Name{a=1, b='x'}``: text fields quoted, nulls printed as null.
 
-    ``fields`` holds (label, value, quoted) triples in print order.
+    ``fields`` holds (label, value, quoted) triples in print order.  Where ``record`` is
+    given and null, so is the text.
     """
     parts: list[Column] = [F.lit(name + "{")]
     for i, (label, value, quoted) in enumerate(fields):
@@ -62,4 +63,5 @@ def object_text(name: str, fields: list[tuple[str, Column, bool]]) -> Column:
         if quoted:
             parts.append(F.lit("'"))
     parts.append(F.lit("}"))
-    return F.concat(*parts)
+    text = F.concat(*parts)
+    return text if record is None else F.when(record.isNotNull(), text)

@@ -62,7 +62,7 @@ def parse_purchases(log: DataFrame, text_fields=PURCHASE_TEXT_FIELDS, with_doubl
 
 def valid_purchases(log: DataFrame, *extra: str) -> DataFrame:
     """Distinct valid purchases: partition, offset, masked_id, amount_exact and ``extra``."""
-    parsed = parse_purchases(log, list(extra), with_double=False).where(F.col("reason").isNull())
+    parsed = parse_purchases(log, [e for e in extra if e != "amount"], with_double="amount" in extra).where(F.col("reason").isNull())
     return distinct_records(
         parsed.select("partition", "offset", "masked_id", "amount_exact", *extra), ["partition", "offset"]
     )
@@ -95,9 +95,9 @@ def rewards_changelog(log: DataFrame) -> DataFrame:
 
 def receipt_lines(log: DataFrame) -> DataFrame:
     """A printable line per valid purchase: masked id, goods, amount and time."""
-    valid = valid_purchases(log, "goods", "createtime")
+    valid = valid_purchases(log, "amount", "goods", "createtime")
     line = F.concat_ws(
-        " ", F.col("masked_id"), text_or_null(F.col("goods")), decimal_text(F.col("amount_exact")),
+        " ", F.col("masked_id"), text_or_null(F.col("goods")), decimal_text(F.col("amount")),
         text_or_null(F.col("createtime")),
     )
     return valid.select("partition", "offset", line.alias("line"))
@@ -249,8 +249,8 @@ def run_rewards_job(spark: SparkSession, folder: str, out: str) -> dict[str, str
 
     from logwright.sources.topics import write_keyed
 
-    parsed = parse_purchases(read_log(spark, folder, LOG), ["goods", "createtime"], with_double=False).select(
-        "partition", "offset", "reason", "raw", "masked_id", "amount_exact", "goods", "createtime"
+    parsed = parse_purchases(read_log(spark, folder, LOG), ["goods", "createtime"]).select(
+        "partition", "offset", "reason", "raw", "masked_id", "amount_exact", "amount", "goods", "createtime"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = distinct_records(
@@ -261,7 +261,7 @@ def run_rewards_job(spark: SparkSession, folder: str, out: str) -> dict[str, str
             "masked_id", "total", (F.col("total") / F.lit(SPEND_PER_POINT)).alias("points"), "purchases"
         )
         line = F.concat_ws(
-            " ", F.col("masked_id"), text_or_null(F.col("goods")), decimal_text(F.col("amount_exact")),
+            " ", F.col("masked_id"), text_or_null(F.col("goods")), decimal_text(F.col("amount")),
             text_or_null(F.col("createtime")),
         )
         bad = distinct_records(

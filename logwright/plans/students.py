@@ -62,8 +62,9 @@ def render(json_records: DataFrame, label: str = LABEL) -> DataFrame:
         "Student",
         [("name", F.col("s.name"), True), ("age", F.col("s.age"), False),
          ("city", F.col("s.city"), True), ("room", F.col("s.room"), False)],
+        record=F.col("s"),
     )
-    line = F.concat(F.lit(f"[{label}]: "), text_or_null(utf8_text("key")), F.lit(", "), obj)
+    line = F.concat(F.lit(f"[{label}]: "), text_or_null(utf8_text("key")), F.lit(", "), text_or_null(obj))
     return df.select("partition", "offset", "json", line.alias("line"))
 
 

@@ -68,6 +68,9 @@ def test_mask_id(spark):
 def test_decimal_text(spark):
     got = one_col(spark, ["7", "31.4", "62.50", "-9", "2048"], lambda c: decimal_text(c.cast("decimal(38,9)")))
     assert got == ["7.0", "31.4", "62.5", "-9.0", "2048.0"]
+    numbers = ["0.98765432198", "3e-12", "0", "23456789.5", "7e29", "600"]
+    got = one_col(spark, numbers, lambda c: decimal_text(c.cast("double")))
+    assert got == ["0.98765432198", "0.000000000003", "0.0", "23456789.5", "7.0E29", "600.0"]
 
 
 def test_long_bytes_round_trip(spark):
@@ -173,6 +176,14 @@ def test_object_text(spark):
     assert got == ["Student{id=1, name='Dee'}", "Student{id=2, name='null'}"]
 
 
+def test_a_null_record_has_no_text(spark):
+    from logwright.functions.text import object_text
+
+    df = spark.createDataFrame([((None,),), (None,)], "s struct<id int>")
+    got = [r[0] for r in df.select(object_text("Student", [("id", F.col("s.id"), False)], record=F.col("s"))).collect()]
+    assert got == ["Student{id=null}", None]
+
+
 def test_a_final_line_break_is_no_part_of_an_integer(spark):
     df = spark.createDataFrame([("12",), ("12\n",), ("-3",), (" 3",)], "t string")
     assert [r[0] for r in df.select(strict_integer(F.col("t"))).collect()] == [12, None, -3, None]
