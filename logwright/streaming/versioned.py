@@ -12,8 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logwright.operators.tables import latest_per_key
+
 _PREFIX = "b="
 _DONE = "_SUCCESS"
 
@@ -83,3 +86,37 @@ class BatchLog(_BatchFolders):
         # the attempt folders become a partition column ``b`` under the common base path
         df = self.spark.read.option("basePath", self.path).parquet(*folders)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+
+
+class KeyedTable(_BatchFolders):
+    """The newest row of every key, where a batch stores only the keys that it changed.
+
+    Every ``WHOLE``-th batch stores all keys, so reading never goes back further than that.
+    """
+
+    WHOLE = 16
+    _VERSION = "__version"
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
+        super().__init__(spark, path, T.StructType.fromDDL(schema))
+        self.keys = keys
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Every key's newest row, or its newest from before a batch."""
+        folders = {b: f for b, f in self._complete().items() if before is None or b < before}
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        whole = max((b for b in folders if b % self.WHOLE == 0), default=0)
+        stored = T.StructType([*self.schema.fields, T.StructField(self._VERSION, T.LongType())])
+        rows = self.spark.read.schema(stored).parquet(*(f for b, f in folders.items() if b >= whole))
+        columns = self.schema.fieldNames()
+        return latest_per_key(rows, self.keys, [self._VERSION], [c for c in columns if c not in self.keys]).select(*columns)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Store one row for each key that a batch changed."""
+        columns = self.schema.fieldNames()
+        changed = changed.select(*columns)
+        if batch_id % self.WHOLE == 0 and batch_id:
+            unchanged = self.read(before=batch_id).join(changed.select(*self.keys), self.keys, "left_anti")
+            changed = changed.unionByName(unchanged.select(*columns))
+        self._write(changed.withColumn(self._VERSION, F.lit(batch_id).cast("long")), batch_id)

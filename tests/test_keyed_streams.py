@@ -65,6 +65,14 @@ def test_word_updates_equal_the_changelog(spark, tmp_path):
     assert rows(updates.word_updates(spark, f"{tmp_path}/out")) == rows(words.word_count_changelog(log))
 
 
+def test_a_busy_word_is_counted_in_several_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "LINES_PER_BLOCK", 4)
+    log = envelope(spark, ["hot,hot,cold"] * 30)
+    deliver_in_runs(log, [13], str(tmp_path), lambda: updates.word_updates_stream(
+        spark, f"{tmp_path}/topic/*", f"{tmp_path}/out", f"{tmp_path}/ck"))
+    assert rows(updates.word_updates(spark, f"{tmp_path}/out")) == rows(words.word_count_changelog(log))
+
+
 def test_device_status_equals_a_sequential_fold(spark, tmp_path):
     rng = random.Random(3)
     keys = [rng.choice(["hot", "hot", "d1", "d2", "d3", None]) for _ in range(200)]

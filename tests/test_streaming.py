@@ -9,7 +9,7 @@ import pytest
 from helpers import envelope
 from logwright.plans import devices, messages, purchases, words
 from logwright.streaming import jobs
-from logwright.streaming.versioned import BatchLog, VersionedTable
+from logwright.streaming.versioned import BatchLog, KeyedTable, VersionedTable
 from pyspark.sql import types as T
 
 
@@ -108,3 +108,13 @@ def test_window_counts_refuse_records_out_of_order(spark):
     deliver(log.where("offset = 0"), root, 1)
     with pytest.raises(Exception, match="out of order"):
         window_run(spark, root, [0])
+
+
+def test_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "WHOLE", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), ["k"], "k string, n long"), {}
+    for batch, changed in enumerate([{"a": 1, "b": 1}, {"a": 0}, {"c": 5}, {"b": 7}]):
+        table.write(spark.createDataFrame(list(changed.items()), "k string, n long"), batch)
+        assert dict(map(tuple, table.read(before=batch).collect())) == expected
+        expected |= changed
+        assert dict(map(tuple, table.read().collect())) == expected
