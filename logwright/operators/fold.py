@@ -50,11 +50,11 @@ def ordered_fold(
                     current_key, acc = k, init()
                 acc = step(acc, rec)
             if len(out_rows) >= 10_000:
-                yield pd.DataFrame(out_rows, columns=out_schema.fieldNames())
+                yield pd.DataFrame(out_rows, columns=out_schema.fieldNames(), dtype=object)
                 out_rows = []
         if current_key is not None:
             out_rows.append({**dict(zip(key_names, current_key)), **finish(acc)})
         if out_rows:
-            yield pd.DataFrame(out_rows, columns=out_schema.fieldNames())
+            yield pd.DataFrame(out_rows, columns=out_schema.fieldNames(), dtype=object)
 
     return ordered.mapInPandas(run, out_schema)

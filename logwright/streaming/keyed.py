@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from logwright.streaming.versioned import KeyedTable
+
 _SEEN = "seen_partitions array<int>, seen_offsets array<bigint>"
 
 Advance = Callable[[tuple | None, pd.DataFrame], tuple[tuple, pd.DataFrame | None]]
@@ -103,7 +105,15 @@ def run_to_end(stream: DataFrame, checkpoint: str, path: str | None = None, fmt:
     query.awaitTermination()
 
 
+def folded_values(spark: SparkSession, checkpoint: str, schema: str) -> KeyedTable:
+    """The table in which a fold over whole micro-batches keeps the value of each ``key``."""
+    return KeyedTable(spark, f"{checkpoint}/values", ["key"], schema)
+
+
 def read_values(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Every key with its current value, straight from the state store of a stopped or running query."""
+    """Every key with its current value, from the table of a fold or else from the state store."""
+    folded = folded_values(spark, checkpoint, "key string").stored()
+    if folded is not None:
+        return folded.read()
     state = spark.read.format("statestore").load(checkpoint)
     return state.select("key.*", "value.groupState.*").drop("seen_partitions", "seen_offsets")

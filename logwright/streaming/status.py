@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from types import SimpleNamespace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwright.functions.text import split_fields, utf8_text
+from logwright.operators.fold import ordered_fold
 from logwright.plans.devices import well_formed
 from logwright.sources.topics import read_log_stream
-from logwright.streaming.keyed import advance_keys, read_values, run_to_end, stepwise
+from logwright.streaming.keyed import folded_values, read_values
+from logwright.streaming.updates import each_new_batch
 
 STATUS = "updates bigint, status string, since bigint, changes bigint, run bigint, longest_run bigint"
 
@@ -42,14 +46,33 @@ def device_fold_stream(
     with ``key``, ``partition``, ``offset``, ``time`` (microseconds), ``status`` and the
     whole ``text``.  ``state`` is the schema of the value.
     """
-    updates = read_log_stream(spark, source, **options).where("key IS NOT NULL")
-    updates = updates.withColumn("text", utf8_text("value")).where(well_formed(F.col("text")))
-    updates = updates.select(
-        utf8_text("key").alias("key"), "partition", "offset", F.unix_micros("timestamp").alias("time"),
-        F.get(split_fields(F.col("text")), F.lit(0)).alias("status"), "text",
-    )
-    # The values are the result, so no row goes out.
-    run_to_end(advance_keys(updates, ["key"], state, "key string", stepwise(init, step)), checkpoint)
+    values = folded_values(spark, checkpoint, f"key string, {state}")
+    schema = T.StructType.fromDDL(state)
+    names = schema.fieldNames()
+
+    def updates(log: DataFrame) -> DataFrame:
+        log = log.where("key IS NOT NULL").withColumn("text", utf8_text("value")).where(well_formed(F.col("text")))
+        return log.select(
+            utf8_text("key").alias("key"), "partition", "offset", F.unix_micros("timestamp").alias("time"),
+            F.get(split_fields(F.col("text")), F.lit(0)).alias("status"), "text",
+        )
+
+    def advance(value: tuple, record: dict) -> tuple:
+        # A device's stored value comes before its new records.
+        stored = record.pop("stored")
+        return step(value, SimpleNamespace(**record)) if stored is None else tuple(stored[n] for n in names)
+
+    def apply(records: DataFrame, batch_id: int) -> None:
+        before = values.read(before=batch_id).join(records.select("key").distinct(), "key", "left_semi")
+        before = before.select(
+            "key", F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"), F.lit(0).cast("long").alias("time"),
+            F.lit("").alias("status"), F.lit("").alias("text"), F.struct(*names).alias("stored"),
+        )
+        both = before.unionByName(records, allowMissingColumns=True)
+        folded = ordered_fold(both, ["key"], ["offset", "partition"], init, advance, lambda value: dict(zip(names, value)), schema)
+        values.write(folded, batch_id)
+
+    each_new_batch(read_log_stream(spark, source, **options), checkpoint, updates, apply)
 
 
 def device_status(spark: SparkSession, checkpoint: str) -> DataFrame:

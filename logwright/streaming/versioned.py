@@ -101,6 +101,15 @@ class KeyedTable(_BatchFolders):
         super().__init__(spark, path, T.StructType.fromDDL(schema))
         self.keys = keys
 
+    def stored(self) -> KeyedTable | None:
+        """This table with all columns that it was written with, or None if nothing was."""
+        folders = self._complete()
+        if not folders:
+            return None
+        schema = self.spark.read.parquet(folders[max(folders)]).drop(self._VERSION).schema
+        self.schema = schema
+        return self
+
     def read(self, before: int | None = None) -> DataFrame:
         """Every key's newest row, or its newest from before a batch."""
         folders = {b: f for b, f in self._complete().items() if before is None or b < before}

@@ -113,3 +113,11 @@ def test_ordered_fold_matches_sequential_python(spark):
     for k, _, v in sorted(rows, key=lambda r: r[1]):
         expected[k] = (expected[k] + str(v))[-20:]
     assert {r.key: r.digits for r in out} == dict(expected)
+
+
+def test_ordered_fold_keeps_large_numbers_exact_beside_nulls(spark):
+    df = spark.createDataFrame([("a", 0, 2**53 + 1), ("b", 0, None)], "key string, offset long, n long")
+    schema = T.StructType([T.StructField("last", T.LongType())])
+    out = ordered_fold(df, ["key"], ["offset"], lambda: None, lambda acc, r: r["offset"] + 2**53 + 1 if r["key"] == "a" else None,
+                       lambda acc: {"last": acc}, schema, partitions=1)
+    assert {r.key: r.last for r in out.collect()} == {"a": 2**53 + 1, "b": None}
