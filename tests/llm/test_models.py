@@ -1,8 +1,10 @@
 """Trained operators on held-out rows; all texts are made up from random words."""
 
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from logwright.llm import licenses, quality, toxicity
 
@@ -56,6 +58,16 @@ def test_quality_is_the_same_with_a_joined_table(spark, rng, tmp_path):
     assert all(abs(held[i] - joined[i]) < 1e-3 * joined[i] for i in held)
 
 
+def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
+    blocks = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = blocks()
+    kept = quality.Scratch(spark, "test").keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    deadline = time.monotonic() + 20
+    while blocks() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert blocks() <= before and kept.count() == 7
+
+
 def test_quality_knows_words(spark, rng):
     # Made-up junk: known words in an order in which trusted text never has them.  The words begin and end alike.
     trusted = [(i, "en", " ".join(rng.choices(["banking bedding", "boarding bidding"], k=20))) for i in range(300)]
