@@ -18,17 +18,27 @@ in its own language.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwright.llm.held import held
 from logwright.llm.scratch import Scratch
 from logwright.llm.words import LETTER_OR_DIGIT, hashes, mix, slices, spans, text_buffers
 
-#: Rows of the n-gram table that a task may hold, 12 bytes each.
+#: Rows of the n-gram table that a task may hold, 16 bytes each, and trusted ids that an executor may.
 MOST_HELD = 1 << 23
+#: Word pairs are counted in so many shares, one after the other.
+SHARES = 2
+#: Added to a pair's number for each holder, so that one sum has both.
+_HOLDER = 1 << 40
+_GREATEST = np.uint64((1 << 64) - 1)
+_BLOCK = 1 << 16
 ORDER = 4
 SYMBOLS = 48
 _START, _DIGIT, _SPACE, _NEWLINE, _STOP, _COMMA, _MARK, _RARE, _WIDE = 0, 27, 28, 29, 30, 31, 32, 33, 34
@@ -158,12 +168,33 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
 
-def _count_pairs(batches):
-    """Different word pairs of texts, with their number, and 1 or 2 for one or more holders."""
-    for batch in slices(batches):
-        owner, word, before, _, _ = _ring(*text_buffers(batch.column("text")))
-        one, n, shared = _distinct(_pair(before, word), owner)
-        yield _batch(before=before[one].view(np.int64), word=word[one].view(np.int64), n=n, holders=1 + shared.astype(np.int64))
+def _count_pairs(share: int):
+    """Different word pairs of texts, of those in one of ``SHARES``, with their number and ``_HOLDER`` once or twice for one or more holders."""
+
+    def scan(batches):
+        for batch in slices(batches):
+            owner, word, before, _, _ = _ring(*text_buffers(batch.column("text")))
+            own = np.flatnonzero(before % np.uint64(SHARES) == share)
+            owner, word, before = owner[own], word[own], before[own]
+            one, n, shared = _distinct(_pair(before, word), owner)
+            yield _batch(before=before[one].view(np.int64), word=word[one].view(np.int64), found=n + _HOLDER * (1 + shared))
+
+    return scan
+
+
+def count_pairs(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """How often each pair of words (``before``, ``word``) occurs, and whether one or more texts hold it (``holders`` 1 or 2).
+
+    Nearly all pairs of a corpus are rare, so they are many.  They are counted in shares, of
+    which only one is shuffled at a time.
+    """
+    counted = []
+    for share in range(SHARES):
+        pairs = texts.mapInArrow(_count_pairs(share), "before long, word long, found long")
+        pairs = pairs.groupBy("before", "word").agg(F.sum("found").alias("found"))
+        holders = F.least(F.shiftright("found", _HOLDER.bit_length() - 1), F.lit(2)).alias("holders")
+        counted.append(scratch.keep(pairs.select("before", "word", F.col("found").bitwiseAND(_HOLDER - 1).alias("n"), holders)))
+    return reduce(DataFrame.unionByName, counted)
 
 
 def _spell_words(spelling):
@@ -203,8 +234,7 @@ def _off(discounts: list[float]) -> Column:
 def fit_words(trusted: DataFrame, spelling: np.ndarray, scratch: Scratch) -> tuple[DataFrame, float]:
     """Log2 factor of each word and word pair (``ngram``, ``factor``), and of falling back from words to spelling."""
     texts = trusted.select("text")
-    pairs = texts.mapInArrow(_count_pairs, "before long, word long, n long, holders long").groupBy("before", "word")
-    pairs = scratch.keep(pairs.agg(F.sum("n").alias("n"), F.least(F.sum("holders"), F.lit(2)).alias("holders")))
+    pairs = count_pairs(texts, scratch)
     pair_discounts = _discounts(pairs)
     after = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("uses"), F.sum(_off(pair_discounts)).alias("left"))
     words = pairs.groupBy("word").agg(F.count("*").alias("n"))
@@ -243,45 +273,105 @@ def _ngrams(batches):
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ngram", "n"])
 
 
+class _Factors:
+    """Log2 factors by n-gram, 0 for one that is not there.
+
+    N-grams are hashes, so their first bits tell about where each stands in the sorted table.
+    """
+
+    def __init__(self, ngrams: np.ndarray, factors: np.ndarray):
+        """``ngrams`` ascends and ends with the greatest number, so that every search ends."""
+        self.ngrams, self.factors = ngrams, factors
+        bits = max(1, len(ngrams).bit_length() - 1)
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.empty(1 << bits, dtype=np.int32)
+        for at in range(0, len(self.starts), _BLOCK):  # a worker has no room for whole tables besides its own
+            first = np.arange(at, min(at + _BLOCK, len(self.starts)), dtype=np.uint64) << self.shift
+            self.starts[at : at + _BLOCK] = np.searchsorted(ngrams, first)
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        at = self.starts[wanted >> self.shift]
+        later = np.flatnonzero(self.ngrams[at] < wanted)
+        while len(later):
+            at[later] += 1
+            later = later[self.ngrams[at[later]] < wanted[later]]
+        return np.where(self.ngrams[at] == wanted, self.factors[at], 0)
+
+
+def _sorted(table: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of a table of ``size`` rows in ascending order with their factors, and the greatest number after them.
+
+    They are fetched in eight ranges, so that there is one copy of the whole in memory.
+    """
+    ngrams, factors, at = np.full(size + 1, _GREATEST), np.zeros(size + 1, np.float32), 0
+    for first in range(8):
+        rows = table.where(F.shiftrightunsigned("ngram", 61) == first).select("ngram", F.col("factor").cast("float").alias("factor")).toArrow()
+        own = rows["ngram"].to_numpy().view(np.uint64)
+        order, to = np.argsort(own), at + len(own)
+        ngrams[at:to], factors[at:to] = own[order], rows["factor"].to_numpy()[order]
+        at = to
+    return ngrams, factors
+
+
+def _model(value: tuple[np.ndarray, ...]) -> tuple[np.ndarray, _Factors]:
+    spelling, ngrams, factors = value
+    return spelling, _Factors(ngrams, factors)
+
+
 def _scored(shared, fall_back: float):
-    """Log2 probability of each text by its spelling and by the n-grams that the task holds, and its size."""
+    """Add the log2 probability of each text by its spelling and by the n-grams that the task holds, and its size."""
 
     def scan(batches):
-        table, ngrams, factors = held(tuple, shared)
+        table, factors = held(_model, shared)
         for batch in slices(batches):
             data, offsets = text_buffers(batch.column("text"))
             codes, begins, first = _spelling_codes(data, offsets)
             bits = np.diff(_sums(table[codes])[offsets]) + np.diff(_sums(table[begins] + fall_back)[first])
-            if len(ngrams):
-                owner, word, before, _, _ = _ring(data, offsets)
-                for wanted in (word.view(np.int64), _pair(before, word).view(np.int64)):
-                    at = np.minimum(np.searchsorted(ngrams, wanted), len(ngrams) - 1)
-                    bits += np.bincount(owner, np.where(ngrams[at] == wanted, factors[at], 0), minlength=len(bits))
-            columns = [batch.column("doc_id"), pa.array(bits), pa.array(np.diff(offsets))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "bits", "size"])
+            owner, word, before, _, _ = _ring(data, offsets)
+            for wanted in (word, _pair(before, word)):
+                bits += np.bincount(owner, factors.of(wanted), minlength=len(bits))
+            columns = [*batch.columns, pa.array(bits), pa.array(np.diff(offsets))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "__bits", "__size"])
 
     return scan
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame, scratch: Scratch, most_held: int = MOST_HELD) -> DataFrame:
-    """``doc_id`` and ``perplexity`` per byte of each document that has text."""
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text <> ''")
+def scorer(docs: DataFrame, trusted: DataFrame, scratch: Scratch, most_held: int = MOST_HELD) -> Callable[[DataFrame], DataFrame]:
+    """Train on the texts of ``trusted``; the result adds ``perplexity`` per byte to rows of ``docs``.
+
+    It is null without text or doc_id.  Where tasks hold the n-gram table, rows are scored
+    where they are read, and no text moves between tasks.
+    """
     spelling = fit_spelling(trusted)
     table, fall_back = fit_words(trusted, spelling, scratch)
-    ngrams, factors = np.zeros(0, np.int64), np.zeros(0, np.float32)
-    is_held = table.count() <= most_held
-    if is_held:
-        rows = table.select("ngram", F.col("factor").cast("float").alias("factor")).toArrow()
-        order = np.argsort(rows["ngram"].to_numpy())
-        ngrams, factors = rows["ngram"].to_numpy()[order], rows["factor"].to_numpy()[order]
+    size = table.count()
+    is_held = size <= most_held
+    ngrams, factors = _sorted(table, size) if is_held else (np.array([_GREATEST]), np.zeros(1, np.float32))
     shared = docs.sparkSession.sparkContext.broadcast((spelling, ngrams, factors))
-    scores = docs.mapInArrow(_scored(shared, fall_back), "doc_id long, bits double, size long")
-    if not is_held:
-        found = docs.mapInArrow(_ngrams, "doc_id long, ngram long, n int").join(table, "ngram")
-        found = found.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("factor")).alias("bits"))
-        scores = scores.unionByName(found.withColumn("size", F.lit(0).cast("long")))
-    scores = scores.groupBy("doc_id").agg(F.pow(F.lit(2.0), -F.sum("bits") / F.sum("size")).alias("perplexity"))
-    return scratch.keep(scores)
+
+    def with_bits(rows: DataFrame) -> DataFrame:
+        schema = T.StructType([*rows.schema.fields, T.StructField("__bits", T.DoubleType()), T.StructField("__size", T.LongType())])
+        return rows.mapInArrow(_scored(shared, fall_back), schema)
+
+    def perplexity(bits: Column, size: Column) -> Column:
+        return F.pow(F.lit(2.0), -bits / F.nullif(size, F.lit(0)))
+
+    if is_held:
+        own = F.when(F.col("doc_id").isNotNull(), perplexity(F.col("__bits"), F.col("__size")))
+        return lambda rows: with_bits(rows).withColumn("perplexity", own).drop("__bits", "__size")
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text <> ''")
+    found = texts.mapInArrow(_ngrams, "doc_id long, ngram long, n int").join(table, "ngram")
+    found = found.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("factor")).alias("__bits"))
+    scores = with_bits(texts).drop("text").unionByName(found.withColumn("__size", F.lit(0).cast("long")))
+    scores = scratch.keep(scores.groupBy("doc_id").agg(perplexity(F.sum("__bits"), F.sum("__size")).alias("perplexity")))
+    return lambda rows: rows.join(scores, "doc_id", "left")
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame, scratch: Scratch, most_held: int = MOST_HELD) -> DataFrame:
+    """``doc_id`` and ``perplexity`` per byte of each document that has text."""
+    docs = docs.select("doc_id", "text")
+    found = scorer(docs, trusted, scratch, most_held)(docs)
+    return found.where("perplexity IS NOT NULL").select("doc_id", "perplexity")
 
 
 def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
@@ -295,15 +385,17 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFr
     """
     docs = docs.drop("perplexity", "limit", "keep")
     scratch = Scratch(docs.sparkSession, "quality")
-    # A written table has a known size, by which the planner decides to broadcast it: else
-    # each look at the trusted texts would shuffle all texts.
     trusted = scratch.keep(trusted.select("doc_id").distinct())
-    scores = perplexities(docs, docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"), scratch)
-    known = scratch.keep(docs.select("doc_id", "lang").join(trusted, "doc_id", "left_semi").join(scores, "doc_id"))
+    if trusted.count() <= MOST_HELD:
+        # Else each look at the trusted texts would shuffle all texts.
+        trusted = F.broadcast(trusted)
+    known = docs.select("doc_id", "lang", "text").join(trusted, "doc_id", "left_semi")
+    with_perplexity = scorer(docs, known, scratch)
+    known = scratch.keep(with_perplexity(known).where("perplexity IS NOT NULL").select("lang", "perplexity"))
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     overall = known.agg(limit).first()[0]
     limits = scratch.keep(known.where("lang IS NOT NULL").groupBy("lang").agg(limit))
-    judged = docs.join(scores, "doc_id", "left").join(limits, "lang", "left")
+    judged = with_perplexity(docs).join(F.broadcast(limits), "lang", "left")
     judged = judged.withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double")))
     keep = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
     return judged.select(*docs.columns, "perplexity", "limit", keep.alias("keep"))

@@ -58,6 +58,19 @@ def test_quality_is_the_same_with_a_joined_table(spark, rng, tmp_path):
     assert all(abs(held[i] - joined[i]) < 1e-3 * joined[i] for i in held)
 
 
+def test_quality_moves_no_text_between_tasks(spark, rng):
+    rows = [(i, "en" if i % 2 else "de", prose(rng, 40)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    # A limit under which no table is known to be small, as for large ones.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quality.judge(docs, docs.where("doc_id < 40").select("doc_id"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
     blocks = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
     before = blocks()
