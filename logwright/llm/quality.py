@@ -131,6 +131,11 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return np.append(0.0, np.cumsum(values, dtype=np.float64))
 
 
+def _sum_each(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of each text's values."""
+    return np.bincount(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), values, minlength=len(offsets) - 1)
+
+
 def _ring(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Words of each text that has any, after one edge: owner, word, the word before, start and end.
 
@@ -326,7 +331,8 @@ def _scored(shared, fall_back: float):
         for batch in slices(batches):
             data, offsets = text_buffers(batch.column("text"))
             codes, begins, first = _spelling_codes(data, offsets)
-            bits = np.diff(_sums(table[codes])[offsets]) + np.diff(_sums(table[begins] + fall_back)[first])
+            # Each text is summed by itself, so that it has one score whatever stands beside it.
+            bits = _sum_each(table[codes], offsets) + _sum_each(table[begins] + fall_back, first)
             owner, word, before, _, _ = _ring(data, offsets)
             for wanted in (word, _pair(before, word)):
                 bits += np.bincount(owner, factors.of(wanted), minlength=len(bits))

@@ -58,6 +58,14 @@ def test_quality_is_the_same_with_a_joined_table(spark, rng, tmp_path):
     assert all(abs(held[i] - joined[i]) < 1e-3 * joined[i] for i in held)
 
 
+def test_quality_keeps_the_text_that_sets_the_limit(spark, rng):
+    rows = [(i, f"lang{i % 40}", prose(rng, rng.randrange(5, 90))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").coalesce(1)
+    trusted = docs.where("doc_id % 3 = 0").select("doc_id")
+    found = quality.judge(docs, trusted, quantile=1.0).where("doc_id % 3 = 0")
+    assert found.where("NOT keep").count() == 0 and found.where("perplexity = limit").count() >= 40
+
+
 def test_quality_moves_no_text_between_tasks(spark, rng):
     rows = [(i, "en" if i % 2 else "de", prose(rng, 40)) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
