@@ -27,13 +27,17 @@ def parse_object(text: Column) -> Column:
 
 
 def is_single_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one JSON object, white space around it allowed."""
+    """True when the text is exactly one JSON object, white space around it allowed.
+
+    Most payloads start and end with a brace and hold no array, so the patterns are tried
+    only on the rest.
+    """
     in_braces = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     return (
         parsed.isNotNull()
-        & F.when(text.rlike(_CLOSES_BRACKET), in_braces).otherwise(F.lit(True))
-        & text.rlike(_OPENS_OBJECT)
-        & text.rlike(_CLOSES_OBJECT)
+        & F.when(text.contains("]") & text.rlike(_CLOSES_BRACKET), in_braces).otherwise(F.lit(True))
+        & (text.startswith("{") | text.rlike(_OPENS_OBJECT))
+        & (text.endswith("}") | text.rlike(_CLOSES_OBJECT))
         & F.variant_get(parsed, "$[1]", "variant").isNull()
     )
 
